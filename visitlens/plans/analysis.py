@@ -161,5 +161,5 @@ def report_row(spark: SparkSession, clean: DataFrame, catalog: DataFrame, viewer
 def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis job: clean sessions once, write them, and report the six statistics."""
     run = Run(spark, data_dir, "session_report")
-    clean = run.save(run.inputs.clean, "clean_sessions")
+    clean = run.clean
     return report_row(spark, clean, run.inputs.catalog, run.inputs.viewers, run)

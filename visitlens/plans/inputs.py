@@ -60,10 +60,22 @@ class Run:
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
         self.dir = new_run_dir(spark, job)
+        self._saved: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
         return f"{self.dir}/{table}"
 
     def save(self, df: DataFrame, table: str) -> DataFrame:
-        """Write ``df`` as the run's table ``table`` and return it read back."""
-        return materialize(self.spark, df, self.path(table))
+        """Write ``df`` as the run's table ``table`` and return it read back.
+
+        A table is written once per run; saving the same name again returns
+        the table already written.
+        """
+        if table not in self._saved:
+            self._saved[table] = materialize(self.spark, df, self.path(table))
+        return self._saved[table]
+
+    @property
+    def clean(self) -> DataFrame:
+        """The cleaned sessions of this run, written on first use."""
+        return self.save(self.inputs.clean, "clean_sessions")
