@@ -86,3 +86,34 @@ def recommend_hybrid_attributes(requests: DataFrame, catalog: DataFrame, neighbo
     )
     visited = request_items(requests, catalog).select("request_id", "item_id").distinct()
     return _ranked(merged.join(visited, ["request_id", "item_id"], "left_anti"), top_n)
+
+
+def recommend_hybrid_by_k(requests: DataFrame, catalog: DataFrame, neighbors: DataFrame, ks: list[int]) -> DataFrame:
+    """Hybrid lists for several lengths at once: ``k, request_id, rank, item_id``.
+
+    The list at ``k`` uses neighbor lists of length ``k`` (the first ``k`` ranks
+    of ``neighbors``) and is cut at ``k``, so a shorter list is not a prefix of
+    a longer one.  The request-neighbor join is done once for the largest ``k``.
+    """
+    top = max(ks)
+    known = request_items(requests, catalog)
+    first_pos = known.groupBy("request_id", "item_id").agg(F.min("pos").alias("pos"))
+    joined = first_pos.join(
+        neighbors.filter(F.col("rank") <= top).select("item_id", F.col("rank").alias("nrank"), "neighbor_id"),
+        "item_id",
+    )
+    per_k = (
+        joined.select("*", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
+        .filter(F.col("nrank") <= F.col("k"))
+        .groupBy("k", "request_id", "neighbor_id")
+        .agg(F.min(F.struct("pos", "nrank")).alias("at"))
+        .select("k", "request_id", F.col("neighbor_id").alias("item_id"), "at.pos", "at.nrank")
+    )
+    visited = known.select("request_id", "item_id").distinct()
+    order = Window.partitionBy("k", "request_id").orderBy("pos", "nrank")
+    return (
+        per_k.join(visited, ["request_id", "item_id"], "left_anti")
+        .withColumn("rank", F.row_number().over(order).cast("int"))
+        .filter(F.col("rank") <= F.col("k"))
+        .select("k", "request_id", "rank", "item_id")
+    )
