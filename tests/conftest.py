@@ -10,7 +10,8 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from visitlens.session import build_session, shared_dir
 
-    session = build_session("visitlens-tests", master="local[4]", shuffle_partitions=8)
+    session = build_session("visitlens-tests", master="local[4]", shuffle_partitions=8,
+                            driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     shared_dir(session)
     yield session

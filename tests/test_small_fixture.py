@@ -141,12 +141,13 @@ def test_hit_rates(spark, tables):
     holdout = EV.holdout_last(session_sequences(clean), "item_ids")
     requests = EV.distinct_requests(holdout)
     model = AT.fit_attribute_model(clean, catalog)
-    attr = EV.hit_rate(holdout, AT.recommend_by_attributes(requests, catalog, model, 5), "attributes", 5).first()
+    attr = EV.hit_rate(holdout, requests, AT.recommend_by_attributes(requests, catalog, model, 5),
+                       "attributes", 5).first()
     assert (attr.n_sessions, attr.n_hits) == (5, 4)
     weights = SIM.user_item_weights(clean)
     for k, hits in ((3, 4), (10, 5)):
         neighbors = SIM.item_neighbors(SIM.item_similarity(weights), SIM.trained_items(weights), k)
-        row = EV.hit_rate(holdout, NB.recommend_hybrid(requests, catalog, neighbors, k), "hybrid", k).first()
+        row = EV.hit_rate(holdout, requests, NB.recommend_hybrid(requests, catalog, neighbors, k), "hybrid", k).first()
         assert (row.n_sessions, row.n_hits) == (5, hits)
 
 

@@ -164,7 +164,7 @@ def global_row_number(df: DataFrame, group_cols: list[str], within_cols: list[st
     return (
         df.withColumn("_n", F.row_number().over(within))
         .join(offsets, group_cols)
-        .withColumn(name, (F.col("_offset") + F.col("_n")).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_n")).cast("bigint"))
         .drop("_offset", "_n")
     )
 
@@ -173,7 +173,7 @@ def item_visits_by_category(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Visited items under their category, ranked by category, visits, then id (all ascending)."""
     counts = item_visit_counts(clean, catalog)
     ranked = global_row_number(counts, ["category", "visit_count"], ["item_id"])
-    return ranked.select("category", "item_id", "visit_count", "rank")
+    return ranked.select("category", "item_id", "visit_count", F.col("rank").cast("int").alias("rank"))
 
 
 def top_item_per_category(clean: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -28,14 +28,19 @@ No step pairs requests with the whole catalog.
 
 from __future__ import annotations
 
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.operators.analytics import global_row_number
 from visitlens.operators.joins import broadcast_if_small
+from visitlens.operators.profile_ranking import ProfileTable, ship_by_value
+from visitlens.session import shared_dir
 from visitlens.sources.tables import ATTRIBUTES
 
 DEFAULT_TOP_N = 5
+# Profile lists up to this length are attached to each request as a constant; longer ones are joined.
+INLINE_PROFILES = 20_000
 # Separates attribute name and value in keyed tokens; attribute names never contain it.
 _KEY_SEP = "\u0001"
 
@@ -90,42 +95,154 @@ def request_items(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(df: DataFrame, order_col: str, name: str) -> DataFrame:
+    """Number the rows of a small table (a vocabulary, a profile list) from 1 in ``order_col`` order."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(order_col)).cast("int"))
+
+
 class AttributeIndex:
     """Catalog items grouped by profile, for one vocabulary.
 
-    ``keyed`` makes a value match only within its own attribute, and drops the
-    smallest-value tie-break (ties then go by catalog order alone).
+    Tokens and profiles are numbered (token numbers follow the tokens' code
+    point order, so the smallest value of a profile is its smallest number);
+    the per-request work then moves integers only.  The vocabulary and the
+    profile list are bounded by the attribute values, not by the catalog, and
+    are numbered with a single-partition window.  ``keyed`` makes a value match
+    only within its own attribute, and drops the smallest-value tie-break
+    (ties then go by catalog order alone).
     """
 
     def __init__(self, catalog: DataFrame, vocab: DataFrame, keyed: bool = False):
+        shared_dir(catalog.sparkSession)
         self.keyed = keyed
-        vocab = broadcast_if_small(vocab)
+        # The index tables are catalog-sized; they are checkpointed so that each is computed once
+        # and later joins read files instead of re-deriving the catalog.
+        self.catalog_ids = catalog.select("item_id").checkpoint()
+        tokens = broadcast_if_small(_numbered(vocab, "token", "token_id").checkpoint())
         rows = _tokens(_attribute_rows(catalog, ["item_id", "line_no"]), keyed)
         # (item, attribute, token): one row per attribute whose value is in the vocabulary.
-        self.item_tokens = rows.join(vocab, "token", "left_semi").select("item_id", "attribute", "token")
-        profile = F.array_sort(F.collect_set("token"))
-        items = rows.join(vocab, "token", "left_semi").groupBy("item_id", "line_no").agg(profile.alias("profile"))
-        tie = F.lit("") if keyed else F.array_min("profile")
+        self.item_tokens = rows.join(tokens, "token").select("item_id", "attribute", "token_id").checkpoint()
+        items = self.item_tokens.groupBy("item_id").agg(F.array_sort(F.collect_set("token_id")).alias("profile"))
+        profiles = _numbered(items.select("profile").distinct(), "profile", "profile_id")
+        tie = F.lit(0) if keyed else F.array_min("profile")
+        profiles = broadcast_if_small(profiles.withColumn("minval", tie.cast("int")).checkpoint())
         # Candidate items: those with at least one token in the vocabulary.
-        self.items = items.withColumn("minval", tie)
-        by_profile = Window.partitionBy("profile").orderBy("line_no")
-        self.profile_items = self.items.withColumn("prank", F.row_number().over(by_profile))
-        self.profiles = self.items.groupBy("profile").agg(
-            F.count(F.lit(1)).alias("size"), F.first("minval").alias("minval")
+        self.items = (
+            items.join(profiles, "profile")
+            .join(catalog.select("item_id", "line_no"), "item_id")
+            .select("item_id", "line_no", "profile_id", "minval")
+            .checkpoint()
         )
+        by_profile = Window.partitionBy("profile_id").orderBy("line_no")
+        self.profile_items = self.items.withColumn("prank", F.row_number().over(by_profile)).checkpoint()
+        sizes = self.items.groupBy("profile_id").agg(F.count(F.lit(1)).alias("size"))
+        self.profiles = broadcast_if_small(sizes.join(profiles.select("profile_id", "minval"), "profile_id"))
         self.profile_tokens = broadcast_if_small(
-            self.profiles.select("profile", F.explode("profile").alias("token"))
+            profiles.select("profile_id", F.explode("profile").alias("token_id"))
         )
         # Global zero-score order: smallest value, then catalog order.
-        self.zero_order = global_row_number(self.items, ["minval"], ["line_no"], name="zrank")
+        self.zero_order = global_row_number(self.items, ["minval"], ["line_no"], name="zrank").checkpoint()
 
     def recommend(self, requests: DataFrame, catalog: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
         """Top ``top_n`` unvisited candidates per request: ``request_id, rank, item_id, score``.
 
-        ``requests`` holds ``request_id`` (any orderable type) and
-        ``item_ids array<bigint>``.  Requests without a known item give no rows.
+        ``requests`` holds ``request_id`` and ``item_ids array<bigint>``.
+        Requests without a known item give no rows.  When the profile list is
+        small enough (checked) it is attached to every request as a constant
+        and each request ranks its profiles in place; otherwise the profiles
+        are joined to the requests and ranked with windows.
         """
-        known = request_items(requests, catalog)
+        rows = self.profiles.join(
+            self.profile_tokens.groupBy("profile_id").agg(F.collect_list("token_id").alias("tokens")), "profile_id"
+        ).limit(INLINE_PROFILES + 1).collect()
+        if len(rows) <= INLINE_PROFILES:
+            return self._recommend_inline(requests, catalog, top_n, rows)
+        return self._recommend_joined(requests, catalog, top_n)
+
+    def _finish(self, expanded: DataFrame, zero: DataFrame, top_n: int) -> DataFrame:
+        order = Window.partitionBy("request_id").orderBy(F.col("score").desc(), "minval", "line_no")
+        return (
+            expanded.unionByName(zero)
+            .withColumn("rank", F.row_number().over(order))
+            .filter(F.col("rank") <= top_n)
+            .select("request_id", F.col("rank").cast("int").alias("rank"), "item_id",
+                    F.col("score").cast("bigint").alias("score"))
+        )
+
+    def _recommend_inline(self, requests: DataFrame, catalog: DataFrame, top_n: int, rows: list) -> DataFrame:
+        """Each request ranks the whole (bounded, checked) profile list in a vectorized pass.
+
+        Per request only its token counts and the number of its own items in
+        each profile travel, as short arrays; the profile list itself is a
+        constant of the task.  :func:`rank_profiles` scores all profiles of a
+        batch of requests at once with NumPy and keeps the profile groups
+        that cover ``top_n`` available items.
+        """
+        known = request_items(requests, self.catalog_ids)
+        visited = known.select("request_id", "item_id").distinct()
+        per_item = known.groupBy("request_id", "item_id").agg(F.count(F.lit(1)).alias("times"))
+        token_counts = (
+            per_item.join(self.item_tokens, "item_id")
+            .groupBy("request_id", "token_id").agg(F.sum("times").alias("m"))
+            .groupBy("request_id")
+            .agg(F.collect_list("token_id").alias("tokens"), F.collect_list("m").alias("counts"))
+        )
+        blocked = (
+            visited.join(self.items.select("item_id", "profile_id"), "item_id")
+            .groupBy("request_id", "profile_id").agg(F.count(F.lit(1)).alias("b"))
+            .groupBy("request_id")
+            .agg(F.collect_list("profile_id").alias("blocked_ids"), F.collect_list("b").alias("blocked_counts"))
+        )
+        per_request = (
+            visited.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_visited"))
+            .join(token_counts, "request_id", "left")
+            .join(blocked, "request_id", "left")
+        )
+        profiles = ProfileTable.from_rows(rows)
+        ship_by_value()
+        key_type = requests.schema["request_id"].dataType.simpleString()
+        out_schema = (
+            f"request_id {key_type}, n_visited bigint, taken_ids array<int>, taken_scores array<bigint>, "
+            "pos_avail bigint, pos_ids array<int>"
+        )
+        ranked = per_request.mapInPandas(lambda batches: profiles.rank(batches, top_n), out_schema)
+        taken = ranked.select(
+            "request_id", F.explode(F.arrays_zip("taken_ids", "taken_scores")).alias("t")
+        ).select("request_id", F.col("t.taken_ids").alias("profile_id"), F.col("t.taken_scores").alias("score"))
+        expanded = (
+            taken.join(self.profiles, "profile_id")
+            .join(
+                per_request.select("request_id", F.explode_outer(F.arrays_zip("blocked_ids", "blocked_counts"))
+                                   .alias("b"))
+                .select("request_id", F.col("b.blocked_ids").alias("profile_id"),
+                        F.col("b.blocked_counts").alias("n_blocked")),
+                ["request_id", "profile_id"], "left",
+            )
+            .select(
+                "request_id", "profile_id", "score",
+                F.explode(F.sequence(
+                    F.lit(1), F.least(F.col("size"), F.coalesce("n_blocked", F.lit(0)) + top_n)
+                )).alias("prank"),
+            )
+            .join(self.profile_items.select("profile_id", "prank", "item_id", "minval", "line_no"),
+                  ["profile_id", "prank"])
+            .join(visited, ["request_id", "item_id"], "left_anti")
+            .select("request_id", "item_id", "score", "minval", "line_no")
+        )
+        zero = (
+            ranked.filter(F.col("pos_avail") < top_n)
+            .select("request_id", "pos_ids",
+                    F.explode(F.sequence(F.lit(1), 2 * F.col("n_visited") + 2 * top_n)).alias("zrank"))
+            .join(self.zero_order, "zrank")
+            .filter(~F.array_contains("pos_ids", F.col("profile_id")))
+            .join(visited, ["request_id", "item_id"], "left_anti")
+            .select("request_id", "item_id", F.lit(0).cast("bigint").alias("score"), "minval", "line_no")
+        )
+        return self._finish(expanded, zero, top_n)
+
+    def _recommend_joined(self, requests: DataFrame, catalog: DataFrame, top_n: int) -> DataFrame:
+        """Profiles joined to requests and ranked with windows (for very large profile lists)."""
+        known = request_items(requests, self.catalog_ids)
         visited = known.select("request_id", "item_id").distinct()
         n_visited = visited.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_visited"))
 
@@ -133,22 +250,22 @@ class AttributeIndex:
         per_item = known.groupBy("request_id", "item_id").agg(F.count(F.lit(1)).alias("times"))
         token_counts = (
             per_item.join(self.item_tokens, "item_id")
-            .groupBy("request_id", "token")
+            .groupBy("request_id", "token_id")
             .agg(F.sum("times").alias("m"))
         )
         scores = (
-            token_counts.join(self.profile_tokens, "token")
-            .groupBy("request_id", "profile")
+            token_counts.join(self.profile_tokens, "token_id")
+            .groupBy("request_id", "profile_id")
             .agg(F.sum("m").alias("score"))
         )
         blocked = (
-            visited.join(self.items.select("item_id", "profile"), "item_id")
-            .groupBy("request_id", "profile")
+            visited.join(self.items.select("item_id", "profile_id"), "item_id")
+            .groupBy("request_id", "profile_id")
             .agg(F.count(F.lit(1)).alias("n_blocked"))
         )
         positive = (
-            scores.join(self.profiles, "profile")
-            .join(blocked, ["request_id", "profile"], "left")
+            scores.join(self.profiles, "profile_id")
+            .join(blocked, ["request_id", "profile_id"], "left")
             .withColumn("n_blocked", F.coalesce("n_blocked", F.lit(0)))
             .withColumn("avail", F.col("size") - F.col("n_blocked"))
         )
@@ -164,10 +281,10 @@ class AttributeIndex:
         )
         expanded = (
             positive.select(
-                "request_id", "profile", "score",
+                "request_id", "profile_id", "score",
                 F.explode(F.sequence(F.lit(1), F.least(F.col("size"), F.col("n_blocked") + top_n))).alias("prank"),
             )
-            .join(self.profile_items, ["profile", "prank"])
+            .join(self.profile_items, ["profile_id", "prank"])
             .join(visited, ["request_id", "item_id"], "left_anti")
             .select("request_id", "item_id", "score", "minval", "line_no")
         )
@@ -181,18 +298,11 @@ class AttributeIndex:
         )
         zero = (
             need_zero.join(self.zero_order, "zrank")
-            .join(scores.select("request_id", "profile"), ["request_id", "profile"], "left_anti")
+            .join(scores.select("request_id", "profile_id"), ["request_id", "profile_id"], "left_anti")
             .join(visited, ["request_id", "item_id"], "left_anti")
             .select("request_id", "item_id", F.lit(0).cast("bigint").alias("score"), "minval", "line_no")
         )
-        order = Window.partitionBy("request_id").orderBy(F.col("score").desc(), "minval", "line_no")
-        return (
-            expanded.unionByName(zero)
-            .withColumn("rank", F.row_number().over(order))
-            .filter(F.col("rank") <= top_n)
-            .select("request_id", F.col("rank").cast("int").alias("rank"), "item_id",
-                    F.col("score").cast("bigint").alias("score"))
-        )
+        return self._finish(expanded, zero, top_n)
 
 
 def recommend_by_attributes(requests: DataFrame, catalog: DataFrame, attribute_model: DataFrame,

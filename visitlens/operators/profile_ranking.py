@@ -1,0 +1,90 @@
+"""Vectorized ranking of attribute profiles for a batch of requests (runs inside Spark tasks).
+
+A request's score for a profile is the sum of the request's counts of the
+profile's tokens.  For a batch of requests all profiles are scored with one
+NumPy gather-and-sum, sorted by (score desc, smallest value), and the profile
+groups are kept until they cover ``top_n`` available items (a profile's size
+minus the request's own items in it).
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+
+# Requests ranked per NumPy step; bounds the (requests x profiles) arrays of one step.
+CHUNK_ROWS = 2048
+
+
+def ship_by_value() -> None:
+    """Send this module's code with the tasks, so workers need not have the package installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class ProfileTable:
+    """The profile list as NumPy arrays, for ranking many requests at once inside a task."""
+
+    def __init__(self, ids, minvals, sizes, tokens):
+        self.ids = np.asarray(ids, dtype=np.int64)
+        self.minvals = np.asarray(minvals, dtype=np.int64)
+        self.sizes = np.asarray(sizes, dtype=np.int64)
+        width = max((len(t) for t in tokens), default=1) or 1
+        # Token numbers start at 1; 0 pads short profiles and always counts 0.
+        self.tokens = np.zeros((len(tokens), width), dtype=np.int64)
+        for i, t in enumerate(tokens):
+            self.tokens[i, : len(t)] = t
+        self.n_tokens = int(self.tokens.max(initial=0))
+        self.column = {int(p): i for i, p in enumerate(self.ids)}
+
+    @classmethod
+    def from_rows(cls, rows: list) -> "ProfileTable":
+        return cls([r.profile_id for r in rows], [r.minval for r in rows], [r.size for r in rows],
+                   [sorted(r.tokens) for r in rows])
+
+    def rank(self, batches, top_n: int):
+        """Yield per request the profiles to expand, the positive availability and positive profiles."""
+        n_profiles = len(self.ids)
+        for pdf in batches:
+            for start in range(0, len(pdf), CHUNK_ROWS):
+                yield self._rank_chunk(pdf.iloc[start:start + CHUNK_ROWS], top_n, n_profiles)
+
+    def _rank_chunk(self, pdf: pd.DataFrame, top_n: int, n_profiles: int) -> pd.DataFrame:
+        rows = len(pdf)
+        counts = np.zeros((rows, self.n_tokens + 1), dtype=np.int64)
+        blocked = np.zeros((rows, n_profiles), dtype=np.int64)
+        for i, (toks, cnts, bids, bcnts) in enumerate(zip(
+                pdf["tokens"], pdf["counts"], pdf["blocked_ids"], pdf["blocked_counts"])):
+            if toks is not None and len(toks):
+                counts[i, np.asarray(toks, dtype=np.int64)] = np.asarray(cnts, dtype=np.int64)
+            if bids is not None and len(bids):
+                cols = [self.column[int(b)] for b in bids]
+                blocked[i, cols] = np.asarray(bcnts, dtype=np.int64)
+        scores = counts[:, self.tokens].sum(axis=2)
+        avail = self.sizes[None, :] - blocked
+        positive = scores > 0
+        order = np.lexsort((np.broadcast_to(self.minvals, scores.shape), -scores), axis=-1)
+        s_score = np.take_along_axis(scores, order, axis=1)
+        s_min = self.minvals[order]
+        s_avail = np.where(np.take_along_axis(positive, order, axis=1), np.take_along_axis(avail, order, axis=1), 0)
+        starts = np.ones_like(s_score, dtype=bool)
+        starts[:, 1:] = (s_score[:, 1:] != s_score[:, :-1]) | (s_min[:, 1:] != s_min[:, :-1])
+        before = np.cumsum(s_avail, axis=1) - s_avail
+        group_start = np.maximum.accumulate(np.where(starts, np.arange(n_profiles)[None, :], 0), axis=1)
+        covered_before = np.take_along_axis(before, group_start, axis=1)
+        take = (s_score > 0) & (covered_before < top_n)
+        pos_avail = s_avail.sum(axis=1)
+        s_ids = self.ids[order]
+        taken_ids, taken_scores, pos_ids = [], [], []
+        for i in range(rows):
+            taken_ids.append(s_ids[i][take[i]].astype(np.int32))
+            taken_scores.append(s_score[i][take[i]])
+            pos_ids.append(s_ids[i][s_score[i] > 0].astype(np.int32) if pos_avail[i] < top_n
+                           else np.empty(0, dtype=np.int32))
+        return pd.DataFrame({
+            "request_id": pdf["request_id"].values, "n_visited": pdf["n_visited"].values,
+            "taken_ids": taken_ids, "taken_scores": taken_scores, "pos_avail": pos_avail, "pos_ids": pos_ids,
+        })

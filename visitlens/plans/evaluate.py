@@ -69,13 +69,13 @@ def _implicit_neighbors(run: Run, k: int, clean: DataFrame | None = None, name:
 def _session_hits(spark: SparkSession, data_dir: str, job: str, model: str) -> DataFrame:
     run = Run(spark, data_dir, job)
     holdout = run.save(_holdout(run), "holdout")
-    requests = EV.distinct_requests(holdout)
+    requests = run.save(EV.distinct_requests(holdout), "requests")
     if model == "attributes":
         recs = _attribute_recs(run, requests, ATTRIBUTE_K)
     else:
         recs = NB.recommend_hybrid(requests, run.inputs.catalog, _implicit_neighbors(run, HYBRID_K), HYBRID_K)
     recs = run.save(recs, "recommendations")
-    return run.save(EV.session_hits(holdout, recs), "session_hits")
+    return run.save(EV.session_hits(holdout, requests, recs), "session_hits")
 
 
 def session_hits_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def _evaluate_file(spark: SparkSession, data_dir: str, job: str, model: str) ->
     run = Run(spark, data_dir, job)
     run.save(report_row(spark, run.clean, run.inputs.catalog, run.inputs.viewers, run), "session_report")
     holdout = run.save(_holdout(run, record=True), "holdout")
-    requests = EV.distinct_requests(holdout)
+    requests = run.save(EV.distinct_requests(holdout), "requests")
     if model == "attributes":
         k = ATTRIBUTE_K
         recs = _attribute_recs(run, requests, k)
@@ -100,7 +100,7 @@ def _evaluate_file(spark: SparkSession, data_dir: str, job: str, model: str) ->
         k = HYBRID_K
         recs = NB.recommend_hybrid(requests, run.inputs.catalog, _implicit_neighbors(run, k), k)
     recs = run.save(recs, "recommendations")
-    hits = run.save(EV.session_hits(holdout, recs), "session_hits")
+    hits = run.save(EV.session_hits(holdout, requests, recs), "session_hits")
     return EV.rate_columns(
         hits.agg(F.count(F.lit(1)).alias("n_sessions"), F.count_if("hit").alias("n_hits"))
         .withColumn("model", F.lit(model)).withColumn("k", F.lit(k))
@@ -126,17 +126,18 @@ def hit_rate_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate at five of the attribute recommender on the cleaned sessions it was fitted on."""
     run = Run(spark, data_dir, "hit_rate_attributes")
     holdout = run.save(_session_holdout(run.clean), "holdout")
-    recs = run.save(_attribute_recs(run, EV.distinct_requests(holdout), ATTRIBUTE_K), "recommendations")
-    return EV.hit_rate(holdout, recs, "attributes", ATTRIBUTE_K)
+    requests = run.save(EV.distinct_requests(holdout), "requests")
+    recs = run.save(_attribute_recs(run, requests, ATTRIBUTE_K), "recommendations")
+    return EV.hit_rate(holdout, requests, recs, "attributes", ATTRIBUTE_K)
 
 
 def hit_rate_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate at ten of the hybrid recommender on the cleaned sessions it was fitted on."""
     run = Run(spark, data_dir, "hit_rate_hybrid")
     holdout = run.save(_session_holdout(run.clean), "holdout")
-    requests = EV.distinct_requests(holdout)
+    requests = run.save(EV.distinct_requests(holdout), "requests")
     recs = NB.recommend_hybrid(requests, run.inputs.catalog, _implicit_neighbors(run, HYBRID_K), HYBRID_K)
-    return EV.hit_rate(holdout, run.save(recs, "recommendations"), "hybrid", HYBRID_K)
+    return EV.hit_rate(holdout, requests, run.save(recs, "recommendations"), "hybrid", HYBRID_K)
 
 
 def hit_rate_explicit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +146,9 @@ def hit_rate_explicit(spark: SparkSession, data_dir: str) -> DataFrame:
     holdout = run.save(_holdout(run), "holdout")
     weights = run.save(SIM.user_item_weights_explicit(run.inputs.table("interactions")), "user_item_weights")
     neighbors = run.save(neighbors_from_weights(weights, HYBRID_K), "item_neighbors")
-    recs = NB.recommend_hybrid(EV.distinct_requests(holdout), run.inputs.catalog, neighbors, HYBRID_K)
-    return EV.hit_rate(holdout, run.save(recs, "recommendations"), "hybrid_explicit", HYBRID_K)
+    requests = run.save(EV.distinct_requests(holdout), "requests")
+    recs = NB.recommend_hybrid(requests, run.inputs.catalog, neighbors, HYBRID_K)
+    return EV.hit_rate(holdout, requests, run.save(recs, "recommendations"), "hybrid_explicit", HYBRID_K)
 
 
 def hit_rate_by_k(spark: SparkSession, data_dir: str, max_k: int = 10) -> DataFrame:
@@ -167,8 +169,8 @@ def hit_rate_by_k(spark: SparkSession, data_dir: str, max_k: int = 10) -> DataFr
     )
     neighbors = _implicit_neighbors(run, max_k)
     hybrid_by_k = run.save(NB.recommend_hybrid_by_k(requests, run.inputs.catalog, neighbors, ks), "hybrid_recs")
-    return EV.hit_rate_by_k(holdout, attr_by_k, "attributes", ks).unionByName(
-        EV.hit_rate_by_k(holdout, hybrid_by_k, "hybrid", ks)
+    return EV.hit_rate_by_k(holdout, requests, attr_by_k, "attributes", ks).unionByName(
+        EV.hit_rate_by_k(holdout, requests, hybrid_by_k, "hybrid", ks)
     )
 
 
@@ -187,6 +189,6 @@ def time_split_evaluation(spark: SparkSession, data_dir: str, cutoff: str = TIME
     attr = run.save(AT.recommend_by_attributes(requests, catalog, attr_model, ATTRIBUTE_K), "attribute_recs")
     neighbors = _implicit_neighbors(run, HYBRID_K, train, "_train")
     hybrid = run.save(NB.recommend_hybrid(requests, catalog, neighbors, HYBRID_K), "hybrid_recs")
-    return EV.hit_rate(holdout, attr, "attributes", ATTRIBUTE_K).unionByName(
-        EV.hit_rate(holdout, hybrid, "hybrid", HYBRID_K)
+    return EV.hit_rate(holdout, requests, attr, "attributes", ATTRIBUTE_K).unionByName(
+        EV.hit_rate(holdout, requests, hybrid, "hybrid", HYBRID_K)
     )

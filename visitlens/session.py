@@ -17,11 +17,16 @@ OUTPUT_DIR_CONF = "spark.visitlens.output.dir"
 
 
 def build_session(app_name: str = "visitlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session configured the way the jobs expect (UTC, AQE on)."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
+    """Return a session configured the way the jobs expect (UTC, AQE on).
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local mode).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
