@@ -1,0 +1,90 @@
+"""An append-only change log of per-key snapshots, with exactly-once batch commits.
+
+Streaming jobs here recompute, for every key touched by a micro-batch (a
+viewer), that key's complete current state and append it as a snapshot.  The
+current table is, per key, its snapshot from the latest committed batch.  A
+key whose state became empty gets a tombstone row (all value columns null).
+
+A batch writes its snapshots under ``<table>/batch_id=N/attempt=A`` and then a
+commit row; readers only see committed attempts.  A batch replayed after a
+stop writes a new attempt; since batches are deterministic, any committed
+attempt of a batch holds the same rows, and the smallest one is used.
+Nothing is ever deleted or overwritten.  With a table format that supports
+MERGE, the same snapshots would be merged into the table instead.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMITS = "_commits"
+TOMBSTONE = "_tombstone"
+
+
+class ChangeLog:
+    """Snapshot tables under ``root``, keyed by ``key``."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "user_id"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+
+    @staticmethod
+    def new_attempt() -> str:
+        """A fresh attempt name (never numeric, so it always reads back as text)."""
+        return "a" + uuid.uuid4().hex[:12]
+
+    def write(self, df: DataFrame, table: str, batch_id: int, attempt: str) -> None:
+        """Append the snapshots ``df`` (which includes tombstone rows) of one batch attempt."""
+        df.write.parquet(f"{self.root}/{table}/batch_id={batch_id}/attempt={attempt}")
+
+    def commit(self, batch_id: int, attempt: str) -> None:
+        """Mark an attempt complete; until then its snapshots are invisible."""
+        row = self.spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
+        row.write.parquet(f"{self.root}/{COMMITS}/batch_id={batch_id}/attempt={attempt}")
+
+    def committed(self) -> DataFrame:
+        """``batch_id, attempt``: one committed attempt per batch (no rows before the first commit)."""
+        try:
+            commits = self.spark.read.parquet(f"{self.root}/{COMMITS}")
+        except AnalysisException:
+            commits = self.spark.createDataFrame([], "batch_id bigint, attempt string")
+        return commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+    def history(self, table: str, schema: str | None = None) -> DataFrame:
+        """All committed snapshot rows of ``table`` with their ``batch_id``.
+
+        ``schema`` (DDL of the value columns) gives an empty table when nothing was written yet.
+        """
+        try:
+            rows = self.spark.read.option("basePath", f"{self.root}/{table}").parquet(f"{self.root}/{table}")
+        except AnalysisException:
+            if schema is None:
+                raise
+            rows = self.spark.createDataFrame(
+                [], f"{schema}, {TOMBSTONE} boolean, batch_id bigint, attempt string"
+            )
+        return rows.join(self.committed(), ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+    def current(self, table: str) -> DataFrame:
+        """Each key's rows from its latest committed snapshot, tombstones dropped."""
+        rows = self.history(table)
+        latest = rows.groupBy(self.key).agg(F.max("batch_id").alias("batch_id"))
+        return (
+            rows.join(latest, [self.key, "batch_id"], "left_semi")
+            .filter(~F.col(TOMBSTONE))
+            .drop("batch_id", TOMBSTONE)
+        )
+
+
+def with_tombstones(rows: DataFrame, keys: DataFrame, key: str = "user_id") -> DataFrame:
+    """``rows`` marked live, plus one all-null tombstone row per key of ``keys`` that has no row."""
+    live = rows.withColumn(TOMBSTONE, F.lit(False))
+    empty = keys.select(key).distinct().join(rows.select(key).distinct(), key, "left_anti")
+    fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != key]
+    dead = empty.select(key, *fill).withColumn(TOMBSTONE, F.lit(True))
+    return live.unionByName(dead)
