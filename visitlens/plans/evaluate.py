@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from visitlens.operators import attributes as AT
 from visitlens.operators import evaluation as EV
 from visitlens.operators import neighbors as NB
+from visitlens.operators import next_item as NX
 from visitlens.operators import similarity as SIM
 from visitlens.operators.sessions import clean_sessions, session_sequences
 from visitlens.plans.analysis import report_row
@@ -192,3 +193,33 @@ def time_split_evaluation(spark: SparkSession, data_dir: str, cutoff: str = TIME
     return EV.hit_rate(holdout, requests, attr, "attributes", ATTRIBUTE_K).unionByName(
         EV.hit_rate(holdout, requests, hybrid, "hybrid", HYBRID_K)
     )
+
+
+def next_item_recommender(spark: SparkSession, data_dir: str, top_n: int = ATTRIBUTE_K) -> DataFrame:
+    """Sequence-aware recommendations for every request, with its hit rate beside the attribute model's.
+
+    The model learns successor probabilities from the cleaned visits (see
+    :mod:`visitlens.operators.next_item`).  Both it and the attribute
+    recommender are scored at ``top_n`` on the evaluation file; the two rows
+    are written as the run's ``hit_rates`` table and logged.
+    """
+    run = Run(spark, data_dir, "next_item_recommender")
+    catalog = run.save(run.inputs.catalog, "catalog")
+    model = NX.fit_next_item(run.clean, catalog, _implicit_neighbors(run, HYBRID_K))
+    model = NX.NextItemModel(
+        run.save(model.transitions, "transitions"), model.neighbors, run.save(model.popular, "popular")
+    )
+    holdout = run.save(_holdout(run), "holdout")
+    requests = run.save(EV.distinct_requests(holdout), "requests")
+    mine = run.save(NX.recommend_next(model, requests, catalog, top_n), "eval_recommendations")
+    attrs = run.save(_attribute_recs(run, requests, top_n), "eval_attribute_recommendations")
+    rates = run.save(
+        EV.hit_rate(holdout, requests, mine, "next_item", top_n).unionByName(
+            EV.hit_rate(holdout, requests, attrs, "attributes", top_n)
+        ),
+        "hit_rates",
+    )
+    for row in rates.collect():
+        log.info("hit rate at %d on the evaluation file: %s %.4f", top_n, row.model, row.hit_rate or 0.0)
+    served = run.inputs.table("session_requests").select("request_id", "item_ids")
+    return run.save(NX.recommend_next(model, served, catalog, top_n), "recommendations")
