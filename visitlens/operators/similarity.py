@@ -40,7 +40,7 @@ def user_item_weights_explicit(interactions: DataFrame) -> DataFrame:
     )
 
 
-def _chunked(weights: DataFrame, chunk_items: int) -> tuple[DataFrame, DataFrame]:
+def pair_join_sides(weights: DataFrame, chunk_items: int) -> tuple[DataFrame, DataFrame]:
     """Left and right sides of the pair self-join, hot users split into chunks."""
     w = weights.filter(F.col("weight") != 0).select("user_id", "item_id", "weight")
     degree = w.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
@@ -68,7 +68,7 @@ def item_similarity(weights: DataFrame, chunk_items: int = CHUNK_ITEMS) -> DataF
     self-pairs included (1.0 for an item with a positive weight).  Pairs not
     listed have similarity 0.
     """
-    left, right = _chunked(weights, chunk_items)
+    left, right = pair_join_sides(weights, chunk_items)
     dots = (
         left.join(right, ["user_id", "cl", "cr"])
         .groupBy("a", "b")

@@ -16,6 +16,7 @@ from visitlens.operators import attributes as AT
 from visitlens.operators import similarity as SIM
 from visitlens.plans.inputs import Inputs, Run
 from visitlens.sources.tables import ATTRIBUTES
+from visitlens.streaming.incremental_similarity import IncrementalSimilarity
 
 log = logging.getLogger(__name__)
 
@@ -124,3 +125,16 @@ def fit_similarity_model(spark: SparkSession, data_dir: str, interactions: DataF
     clean = run.clean
     weights = SIM.user_item_weights_explicit(interactions) if interactions is not None else None
     return fit_similarity(clean, run.inputs.catalog, weights=weights, run=run).summary()
+
+
+def incremental_fit_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the visit log day by day (by arrival) to an incrementally kept similarity model.
+
+    Returns the similarity table after the last day, which equals
+    ``item_similarity`` over the whole log.  Rerunning on the same state folder
+    resumes after the last committed day.
+    """
+    run = Run(spark, data_dir, "incremental_fit_similarity")
+    model = IncrementalSimilarity(spark, f"{run.dir}/model")
+    model.run(run.inputs.visits)
+    return model.table("similarity")
