@@ -133,3 +133,26 @@ def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
     """Put two one-row aggregates side by side."""
     key = F.lit(0).alias("_k")
     return a.select(key, "*").join(b.select(key, "*"), "_k").drop("_k")
+
+
+def session_item_weights(clean: DataFrame) -> DataFrame:
+    """Binary weights keyed by session instead of viewer: ``user_id`` holds the ``(user, session)`` key."""
+    return (
+        clean.select(F.struct("user_id", "session_id").alias("user_id"), "item_id")
+        .distinct()
+        .withColumn("weight", F.lit(1.0))
+    )
+
+
+def approx_item_neighbors(clean: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Nearest items by cosine over *sessions* rather than viewers.
+
+    Two performers are close when they are visited in the same sessions.  A
+    session holds far fewer items than a viewer's whole history, so the pair
+    join emits the sum of squared session lengths instead of the sum of
+    squared history lengths, and the result approximates the viewer-level
+    neighbor lists at a fraction of the cost.  Ranking, ties and zero-fill are
+    those of :func:`item_neighbors`.
+    """
+    weights = session_item_weights(clean)
+    return item_neighbors(item_similarity(weights), trained_items(weights), k)

@@ -138,3 +138,8 @@ def incremental_fit_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = IncrementalSimilarity(spark, f"{run.dir}/model")
     model.run(run.inputs.visits)
     return model.table("similarity")
+
+
+def approx_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten nearest performers by session co-visits: a cheaper stand-in for the viewer-level lists."""
+    return SIM.approx_item_neighbors(Inputs(spark, data_dir).clean)
