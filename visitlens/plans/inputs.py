@@ -24,6 +24,8 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        # All times in the tables are UTC; days and cut-offs are UTC days and instants.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
