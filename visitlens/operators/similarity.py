@@ -66,24 +66,32 @@ def item_similarity(weights: DataFrame, chunk_items: int = CHUNK_ITEMS) -> DataF
 
     ``similarity = sum_u w(u,a) w(u,b) / sqrt(sum_u w(u,a)^2 * sum_u w(u,b)^2)``,
     self-pairs included (1.0 for an item with a positive weight).  Pairs not
-    listed have similarity 0.
+    listed have similarity 0.  Only pairs ``a < b`` are formed and summed; the
+    table is completed by mirroring them and adding the self-pairs from the
+    norms, which halves the pair join's output.
     """
     left, right = pair_join_sides(weights, chunk_items)
+    on = ["user_id", "cl", "cr"]
     dots = (
-        left.join(right, ["user_id", "cl", "cr"])
+        left.join(right, on).filter(F.col("a") < F.col("b"))
         .groupBy("a", "b")
         .agg(F.sum(F.col("wa") * F.col("wb")).alias("dot"))
     )
     norms = weights.groupBy("item_id").agg(F.sum(F.col("weight") * F.col("weight")).alias("sq"))
-    sims = (
+    upper = (
         dots.join(norms.select(F.col("item_id").alias("a"), F.col("sq").alias("sa")), "a")
         .join(norms.select(F.col("item_id").alias("b"), F.col("sq").alias("sb")), "b")
-        .select(
-            F.col("a").alias("item_id"), F.col("b").alias("neighbor_id"),
-            (F.col("dot") / F.sqrt(F.col("sa") * F.col("sb"))).alias("similarity"),
-        )
+        .select("a", "b", (F.col("dot") / F.sqrt(F.col("sa") * F.col("sb"))).alias("similarity"))
+        .filter(F.col("similarity") > 0)
+    )
+    mirrored = upper.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity")
+    selves = norms.filter(F.col("sq") > 0).select(
+        F.col("item_id").alias("a"), F.col("item_id").alias("b"),
+        (F.col("sq") / F.sqrt(F.col("sq") * F.col("sq"))).alias("similarity"),
+    )
+    return upper.unionByName(mirrored).unionByName(selves).select(
+        F.col("a").alias("item_id"), F.col("b").alias("neighbor_id"), "similarity"
     )
-    return sims.filter(F.col("similarity") > 0)
 
 
 def trained_items(weights: DataFrame) -> DataFrame:
