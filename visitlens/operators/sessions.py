@@ -38,11 +38,13 @@ def raw_sessions(loaded: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     """
     if not 0 < bucket_seconds <= gap_seconds:
         raise ValueError("bucket_seconds must be positive and no longer than gap_seconds")
-    events = (
+    base = (
         loaded.select("event_id", "user_id", "item_id", "ts")
         .withColumn("sec", F.unix_seconds("ts"))
         .withColumn("bucket", F.floor(F.col("sec") / F.lit(bucket_seconds)))
-        .repartition("user_id", "bucket")
+    )
+    events = (
+        base.repartition("user_id", "bucket")
         # Copies of an event share its user and time, hence its bucket: this drops
         # re-deliveries without another shuffle (a no-op on already loaded visits).
         .dropDuplicates(["user_id", "bucket", "event_id"])
@@ -50,11 +52,12 @@ def raw_sessions(loaded: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("sec", "event_id")
     events = events.withColumn("prev_sec", F.lag("sec").over(in_bucket))
 
+    # Bucket bounds straight from the scan: copies do not move a minimum or maximum,
+    # and the map-side combine shrinks the shuffle to one row per (viewer, bucket).
     per_user = Window.partitionBy("user_id").orderBy("bucket")
     buckets = (
-        events.filter(F.col("prev_sec").isNull())
-        .select("user_id", "bucket", F.col("sec").alias("first_sec"))
-        .join(events.groupBy("user_id", "bucket").agg(F.max("sec").alias("last_sec")), ["user_id", "bucket"])
+        base.groupBy("user_id", "bucket")
+        .agg(F.min("sec").alias("first_sec"), F.max("sec").alias("last_sec"))
         .withColumn("prev_bucket_last", F.lag("last_sec").over(per_user))
         .withColumn(
             "bucket_starts",

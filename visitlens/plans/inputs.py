@@ -10,7 +10,7 @@ from visitlens.operators.sessions import clean_sessions
 from visitlens.session import materialize, new_run_dir
 from visitlens.sources.catalog import load_catalog
 from visitlens.sources.tables import read_table
-from visitlens.sources.visits import load_visits
+from visitlens.sources.visits import load_visits, with_event_time
 
 
 class Inputs:
@@ -52,7 +52,9 @@ class Inputs:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return clean_sessions(self.loaded)
+        # Sessionization drops re-deliveries inside its own shuffle, so it reads the
+        # valid rows directly instead of the separately de-duplicated log.
+        return clean_sessions(with_event_time(self.visits))
 
 
 class Run:
