@@ -25,8 +25,9 @@ HISTOGRAM_BINS = 10
 def session_count(clean: DataFrame) -> DataFrame:
     """``n_sessions`` (distinct ``(user_id, session_id)``) and ``n_session_ordinals``.
 
-    The second is the number of distinct per-user session ordinals, which is
-    what the original tool printed as its session count.
+    The second is the number of distinct per-user session ordinals.  Session
+    numbers restart at 0 for every viewer, so it is not a session count; it is
+    kept for comparison with reports that used it as one.
     """
     return session_lengths(clean).agg(
         F.count(F.lit(1)).alias("n_sessions"),

@@ -1,7 +1,7 @@
 """Session analysis jobs over the tables in ``data_dir``.
 
 Each function takes ``(spark, data_dir)`` and returns a DataFrame.  The
-statistics are those of the original analysis step: session count, mean
+statistics are those of the analysis step: session count, mean
 length, length histogram, top exit category, top country by visits per viewer
 and the most-visited performer per category, plus per-viewer and per-day views.
 """

@@ -35,8 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headered CSV file or folder holding one of the input tables.
 
-    The original tool took its catalog, users and events as CSV files; this
-    reader accepts the same layout with the same fixed schema.
+    Catalog, viewers and visits may also arrive as headered CSV files; this
+    reader accepts them with the same fixed schema.
     """
     return (
         spark.read.schema(SCHEMAS[name])
