@@ -42,6 +42,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         spark.read.schema(SCHEMAS[name])
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
