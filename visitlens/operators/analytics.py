@@ -170,6 +170,29 @@ def global_row_number(df: DataFrame, group_cols: list[str], within_cols: list[st
     )
 
 
+def chunked_row_number(df: DataFrame, partition_cols: list[str], order_col: str, chunk: int,
+                       name: str) -> DataFrame:
+    """``row_number()`` over ``partition_cols`` ordered by the integer ``order_col``, without one big sort.
+
+    Rows are cut into chunks of ``chunk`` consecutive ``order_col`` values; each
+    chunk is numbered on its own, and running chunk sizes (a table of one row
+    per partition and chunk) give the offsets.  A partition holding most rows
+    is then spread over many tasks.  ``order_col`` must be unique within a
+    partition for the numbers to be a strict order.
+    """
+    cut = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk)))
+    keys = [*partition_cols, "_chunk"]
+    sizes = cut.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*partition_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    return (
+        cut.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(order_col)))
+        .join(offsets, keys)
+        .withColumn(name, (F.col("_offset") + F.col("_n")).cast("bigint"))
+        .drop("_chunk", "_offset", "_n")
+    )
+
+
 def item_visits_by_category(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Visited items under their category, ranked by category, visits, then id (all ascending)."""
     counts = item_visit_counts(clean, catalog)

@@ -32,13 +32,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.operators.analytics import global_row_number
+from visitlens.operators.analytics import chunked_row_number, global_row_number
 from visitlens.operators.joins import broadcast_if_small
 from visitlens.operators.profile_ranking import ProfileTable, ship_by_value
 from visitlens.session import shared_dir
 from visitlens.sources.tables import ATTRIBUTES
 
 DEFAULT_TOP_N = 5
+# Catalog rows (by line number) numbered together in one task when ranking within a profile or value.
+CATALOG_CHUNK = 65_536
 # Profile lists up to this length are attached to each request as a constant; longer ones are joined.
 INLINE_PROFILES = 20_000
 # Separates attribute name and value in keyed tokens; attribute names never contain it.
@@ -133,15 +135,19 @@ class AttributeIndex:
             .select("item_id", "line_no", "profile_id", "minval")
             .checkpoint()
         )
-        by_profile = Window.partitionBy("profile_id").orderBy("line_no")
-        self.profile_items = self.items.withColumn("prank", F.row_number().over(by_profile)).checkpoint()
+        self.profile_items = chunked_row_number(
+            self.items, ["profile_id"], "line_no", CATALOG_CHUNK, "prank"
+        ).checkpoint()
         sizes = self.items.groupBy("profile_id").agg(F.count(F.lit(1)).alias("size"))
         self.profiles = broadcast_if_small(sizes.join(profiles.select("profile_id", "minval"), "profile_id"))
         self.profile_tokens = broadcast_if_small(
             profiles.select("profile_id", F.explode("profile").alias("token_id"))
         )
         # Global zero-score order: smallest value, then catalog order.
-        self.zero_order = global_row_number(self.items, ["minval"], ["line_no"], name="zrank").checkpoint()
+        chunked = self.items.withColumn("_chunk", F.floor(F.col("line_no") / F.lit(CATALOG_CHUNK)))
+        self.zero_order = (
+            global_row_number(chunked, ["minval", "_chunk"], ["line_no"], name="zrank").drop("_chunk").checkpoint()
+        )
 
     def recommend(self, requests: DataFrame, catalog: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
         """Top ``top_n`` unvisited candidates per request: ``request_id, rank, item_id, score``.
