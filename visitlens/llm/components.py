@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger, then
     its smaller neighbours to the smallest node next to it.  Each component ends as
     a star around its smallest node, after a number of steps that grows with the
-    logarithm of its size.  Steps are checkpointed in the shared folder.
+    logarithm of its size.  Each round is checkpointed in the shared folder.
     """
     a, b = F.col("a"), F.col("b")
     links = links.filter(a != b).select(*_links(F.greatest(a, b), F.least(a, b))).distinct().checkpoint()
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(*_links(b, a)))
         least = both.groupBy("a").agg(F.min("b").alias("least"))
-        larger = both.filter(b > a).join(least, "a").select(*_links(b, F.least(a, F.col("least")))).distinct().checkpoint()
+        larger = both.filter(b > a).join(least, "a").select(*_links(b, F.least(a, F.col("least")))).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         moved = larger.join(least, "a").filter(b != F.col("least")).select(*_links(b, F.col("least")))
         links = moved.unionByName(least.select(*_links(a, F.col("least")))).distinct().checkpoint()

@@ -30,9 +30,13 @@ from visitlens.session import materialize, new_run_dir
 
 #: At most so many of the most frequent shingles (16 bytes each) get a rank of their own.  The rank only
 #: decides the order in which shingles are listed, so the limit affects speed, not results.
-FREQUENT_SHINGLES = 1_000_000
+FREQUENT_SHINGLES = 250_000
 #: Shingles counted together before the counts leave a task.
 COUNTED_SHINGLES = 4_000_000
+#: Bits by which sets are compared before their shingles are.
+MARKS = 1024
+#: Bits that tell which texts are needed again (8 MB); with very many, some are read without need.
+FILTER_BITS = 1 << 26
 
 
 def _frequent(spark: SparkSession, documents: DataFrame, words: int, folder: str) -> pd.DataFrame:
@@ -69,7 +73,7 @@ def _frequent(spark: SparkSession, documents: DataFrame, words: int, folder: str
 
 
 def _signatures(documents: DataFrame, words: int, percent: int, frequent) -> DataFrame:
-    """Per document the size of its set, a digest of the set and its rarest shingles in order."""
+    """Per document the size of its set, a digest and marks of the set and its rarest shingles in order."""
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         common, counts = frequent.value
@@ -84,32 +88,60 @@ def _signatures(documents: DataFrame, words: int, percent: int, frequent) -> Dat
                 at[at == len(common)] = 0
                 count = np.where(common[at] == signed_own, counts[at], 0) if len(common) else np.zeros(size)
                 first = np.lexsort((own, count))[:listed]
-                rows.append((name, size, hashlib.blake2b(own.tobytes(), digest_size=16).digest(), signed_own[first]))
-            yield pd.DataFrame(rows, columns=["doc_id", "size", "digest", "listed"])
+                rows.append((name, size, hashlib.blake2b(own.tobytes(), digest_size=16).digest(), _marks(own), signed_own[first]))
+            yield pd.DataFrame(rows, columns=["doc_id", "size", "digest", "marks", "listed"])
 
     ids = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(signed, f"doc_id {ids}, size int, digest binary, listed array<long>")
+    return documents.select("doc_id", "text").mapInPandas(signed, f"doc_id {ids}, size int, digest binary, marks array<long>, listed array<long>")
 
 
-def _sets(documents: DataFrame, words: int) -> DataFrame:
-    """Node and shingle set of every document."""
+def _marks(shingle_set: np.ndarray) -> np.ndarray:
+    """For each of ``MARKS`` buckets whether the number of shingles in it is odd, as an array of longs.
+
+    Two sets differ in at least as many shingles as their marks differ in bits.
+    """
+    odd = np.bincount((shingle_set & np.uint64(MARKS - 1)).astype(np.int64), minlength=MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _near(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose marks do not rule the similarity out."""
+    for side in ("a", "b"):
+        pairs = pairs.join(marks.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("marks").alias(f"marks_{side}")), side)
+    bits = F.zip_with("marks_a", "marks_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return pairs.filter((100 + percent) * differ <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+
+
+def _sets(spark: SparkSession, documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """Node and shingle set of every document in ``nodes``, and of some others.
+
+    A table of ``FILTER_BITS`` bits tells which ids may be in ``nodes``, so that texts need no shuffle.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    filled = nodes.select(slot("node").alias("slot")).groupBy(F.expr("slot div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    table = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    table[filled["at"]] = filled["bits"]
+    shared = spark.sparkContext.broadcast(table)
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "set": [shingles(t, words).view(np.int64) for t in batch["text"]]})
+            at = batch["slot"].to_numpy()
+            batch = batch[(shared.value[at // 64] >> (at % 64) & 1).astype(bool)]
+            sets = [shingles(t, words).view(np.int64) for t in batch["text"]]
+            yield pd.DataFrame({"node": batch["doc_id"], "set": pd.Series(sets, index=batch.index, dtype=object)})
 
-    ids = documents.schema["node"].dataType.simpleString()
-    return documents.mapInPandas(listed, f"node {ids}, set array<long>")
+    ids = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", slot("doc_id").alias("slot"), "text").mapInPandas(listed, f"node {ids}, set array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets have the similarity."""
-    joined = (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
-    )
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("set").alias(f"set_{side}")), side)
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return joined.filter(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+    return pairs.filter(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
 def _can_match(size_a: Column, at_a: Column, size_b: Column, at_b: Column, percent: int) -> Column:
@@ -135,31 +167,36 @@ def similarity_groups(spark: SparkSession, documents: DataFrame, words: int = 5,
 
     classes = signatures.filter("size > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     classes = materialize(spark, classes, f"{folder}/classes")
-    representatives = signatures.join(classes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi")
-    entries = representatives.dropDuplicates(["digest"]).select(
-        F.col("doc_id").alias("node"), "size", F.posexplode("listed").alias("at", "shingle"))
-    leaders = entries.groupBy("shingle").agg(F.min(F.struct("node", "size", "at")).alias("leader"), F.count(F.lit(1)).alias("n"))
-    leaders = materialize(spark, leaders.filter("n > 1").drop("n"), f"{folder}/leaders")
+    representatives = signatures.join(classes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi").withColumnRenamed("doc_id", "node")
+    marks = representatives.select("node", "size", "marks")
+    entries = representatives.select("node", "size", F.posexplode("listed").alias("at", "shingle"))
+    common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
     # Blocks of similar sizes: a set's partners lie in its own block or in the next ones.
     width = math.log(100 / percent) if percent < 100 else 1.0
     block = F.floor(F.log(F.col("size").cast("double")) / width + 1e-9)
-    lists = materialize(spark, entries.join(leaders, "shingle").withColumn("block", block), f"{folder}/lists")
-
-    first = lists.filter(
+    lists = materialize(spark, entries.join(common, "shingle").withColumn("block", block), f"{folder}/lists")
+    leaders = materialize(spark, lists.groupBy("shingle").agg(F.min(F.struct("node", "size", "at")).alias("leader")), f"{folder}/leaders")
+
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
+        near = materialize(spark, _near(pairs.distinct(), marks, percent), f"{folder}/{name}_near")
+        if near.isEmpty():
+            return near
+        nodes = near.select(F.explode(F.array("a", "b")).alias("node"))
+        sets = materialize(spark, _sets(spark, documents, nodes, words), f"{folder}/{name}_sets")
+        return materialize(spark, _similar(near, sets, percent).distinct(), f"{folder}/{name}")
+
+    led = lists.join(leaders, "shingle")
+    first = led.filter(
         (F.col("node") != F.col("leader.node"))
         & _can_match(F.col("size"), F.col("at"), F.col("leader.size"), F.col("leader.at"), percent)
-    ).select(F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct()
-    first = materialize(spark, first, f"{folder}/first")
-    nodes = lists.select("node").distinct()
-    texts = documents.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi")
-    sets = materialize(spark, _sets(texts, words), f"{folder}/sets")
-    links = materialize(spark, _similar(first, sets, percent), f"{folder}/links")
+    ).select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
+    links = similar(first, "first")
     groups = materialize(spark, connected_components(links), f"{folder}/groups")
 
     own = groups.withColumnRenamed("component", "own")
     lead = groups.select(F.col("node").alias("lead"), F.col("component").alias("led"))
     known = (
-        lists.withColumn("lead", F.col("leader.node")).drop("leader")
+        led.withColumn("lead", F.col("leader.node")).drop("leader")
         .join(own, "node", "left").join(lead, "lead", "left")
         .select("shingle", "node", "size", "at", "block", F.coalesce("own", "node").alias("own"), F.coalesce("led", "lead").alias("led"), "lead")
     )
@@ -172,12 +209,13 @@ def similarity_groups(spark: SparkSession, documents: DataFrame, words: int = 5,
         & (F.col("node") != F.col("lead"))  # compared already
         & ((F.col("own") == F.col("led")) | (F.col("x_node") < F.col("node")))
         & _can_match(F.col("x_size"), F.col("x_at"), F.col("size"), F.col("at"), percent)
-    ).select(F.greatest("x_node", "node").alias("a"), F.least("x_node", "node").alias("b")).distinct()
-    more = materialize(spark, _similar(second, sets, percent), f"{folder}/more")
-    joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
-    final = materialize(spark, connected_components(joined), f"{folder}/components")
+    ).select(F.greatest("x_node", "node").alias("a"), F.least("x_node", "node").alias("b"))
+    more = similar(second, "second")
+    if not more.isEmpty():
+        joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
+        groups = materialize(spark, connected_components(joined), f"{folder}/components")
 
-    classes = materialize(spark, classes.join(final, "node", "left").select("digest", F.coalesce("component", "node").alias("component")),
+    classes = materialize(spark, classes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component")),
                           f"{folder}/answers")
     return signatures.select("doc_id", "size", "digest").join(classes, "digest", "left").select(
         "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
