@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import decontamination, jaccard, pieces, quality, secrets
-from visitlens.llm.tables import read
+from visitlens.llm.tables import bound_batches, read
 from visitlens.session import materialize, new_run_dir
 
 #: Documents lose copied benchmark passages; those with a larger share of copied words go whole.
@@ -41,6 +41,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies; documents without an id stay."""
+    bound_batches(spark)
     groups = jaccard.similarity_groups(spark, docs, words=5, percent=80)
     kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     unnamed = docs.filter(F.col("doc_id").isNull())
@@ -65,6 +66,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Ids of every text, their number, and whether they decode to the same text."""
+    bound_batches(spark)
     model = pieces.read_model()
     encoded = docs.select("doc_id", "text", pieces.encode(F.col("text"), model).alias("ids"))
     intact = pieces.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +29,10 @@ SPACE = "▁"
 #: No piece goes on past a space, so each word is encoded alone, with the spaces before it.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 MODEL_FILE = "piece_bpe_32k.model"
-#: Encoded words kept per Python worker (about 150 MB); the store is emptied when it is full.
-CACHED_WORDS = 500_000
+#: Encoded words kept per Python worker (about 60 MB); the store is emptied when it is full.
+CACHED_WORDS = 300_000
+#: Pairs of pieces whose agreement is kept per Python worker (about 40 MB).
+CACHED_PAIRS = 200_000
 #: Longer words are encoded each time, so that the store stays small.
 CACHED_LENGTH = 64
 
@@ -39,7 +43,7 @@ class PieceCodec:
     def __init__(self, model: bytes):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(library.get_piece_size())
-        self.end_id = library.eos_id()
+        self._end = array("i", [library.eos_id()]).tobytes()
         self._bytes = {i: int(library.id_to_piece(i)[3:5], 16) for i in ids if library.is_byte(i)}
         self._byte_ids = {b: i for i, b in self._bytes.items()}
         self._silent = {i for i in ids if library.is_control(i)}
@@ -59,8 +63,8 @@ class PieceCodec:
             self._automaton.add_word(piece, piece)
         self._automaton.make_automaton()
         self._unknown = re.compile("([^" + "".join(map(re.escape, sorted(characters))) + "]+)")
-        self._agree = lru_cache(maxsize=500_000)(self._agreement)
-        self._words: dict[str, list[int]] = {}
+        self._agree = lru_cache(maxsize=CACHED_PAIRS)(self._agreement)
+        self._words: dict[str, bytes] = {}
 
     def _merge(self, text: str) -> list[str]:
         """Merge the characters of a short text: the best-scored pair first, the leftmost of equals."""
@@ -77,22 +81,21 @@ class PieceCodec:
 
     def _backtrack(self, word: str) -> list[str]:
         """The pieces of a word of known characters."""
-        longest: list[str | None] = [None] * (len(word) + 1)
-        for end, piece in self._automaton.iter(word):
-            longest[end + 1 - len(piece)] = piece  # longer pieces end later
-        agree, shorter, size = self._agree, self._shorter, len(word)
+        # The longest piece by the place before its start: longer pieces end later.
+        longest = {end - len(piece): piece for end, piece in self._automaton.iter(word)}
+        agree, shorter, last = self._agree, self._shorter, len(word) - 1
         pieces: list[str] = []
-        at, failed, piece = 0, 0, longest[0]
-        while at < size:
+        at, failed, piece = -1, 0, longest.get(-1)
+        while at < last:
             while piece is not None:
                 end = at + len(piece)
                 if not (failed and failed >> end & 1) and (not pieces or agree(pieces[-1], piece)):
                     pieces.append(piece)
-                    at, piece = end, longest[end]
+                    at, piece = end, longest.get(end)
                     break
                 piece = shorter[piece]
             else:
-                failed |= 1 << at
+                failed |= 1 << at  # a piece comes before it, as every character is one
                 piece = pieces.pop()
                 at -= len(piece)
                 piece = shorter[piece]
@@ -101,7 +104,7 @@ class PieceCodec:
     def _word(self, word: str) -> list[int]:
         """The ids of one word; characters outside the model become their UTF-8 bytes."""
         if not self._unknown.search(word):
-            return [self._ids[p] for p in self._backtrack(word)]
+            return list(map(self._ids.__getitem__, self._backtrack(word)))
         ids: list[int] = []
         for run in self._unknown.split(word):
             if self._unknown.match(run):
@@ -110,20 +113,20 @@ class PieceCodec:
                 ids += [self._ids[p] for p in self._backtrack(run)]
         return ids
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` and the end id; a null or empty text has the end id only."""
-        ids: list[int] = []
+        ids: list[bytes] = []
         if text:
             for word in WORDS.findall(SPACE + text.replace(" ", SPACE)):
                 if (known := self._words.get(word)) is None:
-                    known = self._word(word)
+                    known = array("i", self._word(word)).tobytes()
                     if len(word) <= CACHED_LENGTH:
                         if len(self._words) >= CACHED_WORDS:
                             self._words.clear()
                         self._words[word] = known
-                ids += known
-        ids.append(self.end_id)
-        return ids
+                ids.append(known)
+        ids.append(self._end)
+        return np.frombuffer(b"".join(ids), dtype=np.int32)
 
     def decode(self, ids) -> str:
         """The text of ``ids``: control ids are silent, byte runs are UTF-8, the leading space goes."""

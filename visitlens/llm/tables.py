@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Rows and bytes of one batch that Spark hands to Python; texts can be long, and a task holds a few batches.
+BATCH_ROWS, BATCH_BYTES = 500, 16 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Make the session hand texts to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The Parquet table ``table`` below ``data_dir``, by any path that Spark reads."""
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")

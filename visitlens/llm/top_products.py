@@ -62,14 +62,24 @@ def _matrix(vectors, size: int) -> np.ndarray:
 def _packed(vectors: DataFrame, size: int, rows: int) -> DataFrame:
     """Blocks of at most ``rows`` vectors, each sorted by falling length."""
 
+    def packed(part: pd.DataFrame) -> pd.DataFrame:
+        matrix, ids = _matrix(part["vector"], size), part["id"].to_numpy(dtype=np.int64)
+        length = np.linalg.norm(matrix.astype(float), axis=1)
+        order = np.argsort(-length, kind="stable")
+        return pd.DataFrame({"ids": [ids[order].tobytes()], "vectors": [matrix[order].tobytes()], "longest": [length[order[0]]]})
+
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
         for batch in batches:
-            for at in range(0, len(batch), rows):
-                part = batch.iloc[at:at + rows]
-                matrix, ids = _matrix(part["vector"], size), part["id"].to_numpy(dtype=np.int64)
-                length = np.linalg.norm(matrix.astype(float), axis=1)
-                order = np.argsort(-length, kind="stable")
-                yield pd.DataFrame({"ids": [ids[order].tobytes()], "vectors": [matrix[order].tobytes()], "longest": [length[order[0]]]})
+            held.append(batch)
+            if sum(map(len, held)) >= rows:
+                whole = pd.concat(held)
+                full = len(whole) // rows * rows
+                for at in range(0, full, rows):
+                    yield packed(whole.iloc[at:at + rows])
+                held = [whole.iloc[full:]]
+        if sum(map(len, held)):
+            yield packed(pd.concat(held))
 
     return vectors.mapInPandas(pack, PACKED)
 
