@@ -29,8 +29,8 @@ SPACE = "▁"
 #: No piece goes on past a space, so each word is encoded alone, with the spaces before it.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 MODEL_FILE = "piece_bpe_32k.model"
-#: Encoded words kept per Python worker (about 60 MB); the store is emptied when it is full.
-CACHED_WORDS = 300_000
+#: Encoded words kept per Python worker (about 160 MB); the store is emptied when it is full.
+CACHED_WORDS = 800_000
 #: Pairs of pieces whose agreement is kept per Python worker (about 40 MB).
 CACHED_PAIRS = 200_000
 #: Longer words are encoded each time, so that the store stays small.
@@ -46,11 +46,11 @@ class PieceCodec:
         self._end = array("i", [library.eos_id()]).tobytes()
         self._bytes = {i: int(library.id_to_piece(i)[3:5], 16) for i in ids if library.is_byte(i)}
         self._byte_ids = {b: i for i, b in self._bytes.items()}
-        self._silent = {i for i in ids if library.is_control(i)}
+        self._is_byte = np.array([i in self._bytes for i in ids])
         plain = [i for i in ids if i not in self._bytes and not library.is_control(i) and not library.is_unknown(i)]
         self._ids = {library.id_to_piece(i): i for i in plain}
         self._scores = {library.id_to_piece(i): library.get_score(i) for i in plain}
-        self._texts = [library.id_to_piece(i) for i in ids]
+        self._texts = ["" if library.is_control(i) else library.id_to_piece(i) for i in ids]
         characters = {p for p in self._ids if len(p) == 1}
         if len(self._byte_ids) != 256 or library.normalize(" a  b ") != f"{SPACE}{SPACE}a{SPACE}{SPACE}b{SPACE}":
             raise ValueError("the model must have byte pieces, a leading space and no normalisation")
@@ -128,13 +128,12 @@ class PieceCodec:
         ids.append(self._end)
         return np.frombuffer(b"".join(ids), dtype=np.int32)
 
-    def decode(self, ids) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``: control ids are silent, byte runs are UTF-8, the leading space goes."""
-        shown = [i for i in ids if i not in self._silent]
-        if self._bytes.keys().isdisjoint(shown):
-            text = "".join([self._texts[i] for i in shown])
+        if not self._is_byte[ids].any():
+            text = "".join(map(self._texts.__getitem__, ids.tolist()))
         else:
-            raw = b"".join([bytes((self._bytes[i],)) if i in self._bytes else self._texts[i].encode() for i in shown])
+            raw = b"".join([bytes((self._bytes[i],)) if i in self._bytes else self._texts[i].encode() for i in ids.tolist()])
             text = raw.decode("utf-8", "replace")
         return text[text.startswith(SPACE):].replace(SPACE, " ")
 
@@ -170,7 +169,7 @@ def decode(ids: Column, model: bytes) -> Column:
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = codec(model)
         for batch in batches:
-            yield batch.map(lambda x: "" if x is None else own.decode(x.tolist()))
+            yield batch.map(lambda x: "" if x is None else own.decode(x))
 
     return text(ids)
 
