@@ -19,9 +19,11 @@ from visitlens.llm.tables import read
 #: Words and signs are hashed to so many weights.
 BUCKETS = 1 << 18
 #: Rated texts to learn from, at most about so many (chosen by a hash of their id).
-RATED_TEXTS = 25_000
+RATED_TEXTS = 15_000
 #: A word must stand in so many rated texts to get a weight.
 LEAST_TEXTS = 5
+#: Texts whose features are summed at once in training, which bounds its memory.
+CHUNK = 1000
 #: Texts are kept when they reach the top grade with this probability.
 KEEP_FROM = 0.5
 
@@ -65,27 +67,35 @@ def fit(found: list[np.ndarray], grades: np.ndarray, steps: int = 200, rate: flo
     Takes gradient steps on the penalised likelihood.
     """
     top = int(grades.max()) if len(grades) else 1
-    flat = np.concatenate([np.empty(0, np.int32), *found])
-    row = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found])
-    common = (np.bincount(flat, minlength=BUCKETS) >= LEAST_TEXTS)[flat]
-    row = row[common]
-    buckets, flat = np.unique(flat[common], return_inverse=True)
+    texts = np.zeros(BUCKETS, dtype=np.int32)
+    for own in found:
+        texts[own] += 1
+    buckets = np.flatnonzero(texts >= LEAST_TEXTS)
+    place = np.full(BUCKETS, -1, dtype=np.int32)
+    place[buckets] = np.arange(len(buckets))
+    chunks = []
+    for at in range(0, len(found), CHUNK):
+        part = found[at:at + CHUNK]
+        flat = place[np.concatenate(part)]
+        row = np.repeat(np.arange(len(part), dtype=np.int32), [len(f) for f in part])[flat >= 0]
+        chunks.append((flat[flat >= 0], row, grades[at:at + CHUNK]))
     # One vector holds the weights, the first threshold and the logarithms of the steps to the next ones.
     size = len(buckets)
     state, mean, spread = np.zeros(size + top), np.zeros(size + top), np.zeros(size + top)
     for step in range(1, steps + 1 if len(found) else 1):
         gaps = np.exp(state[size + 1:])
         thresholds = state[size] + np.concatenate(([0.0], np.cumsum(gaps)))
-        score = np.bincount(row, weights=state[flat], minlength=len(found))
-        tails = _sigmoid(score[:, None] - thresholds)
-        tails = np.hstack([np.ones((len(found), 1)), tails, np.zeros((len(found), 1))])
-        low, high = tails[np.arange(len(found)), grades], tails[np.arange(len(found)), grades + 1]
-        chance = np.maximum(low - high, 1e-12)
-        slope = 1 - low - high
-        by_threshold = (np.bincount(grades + 1, weights=high * (1 - high) / chance, minlength=top + 2)
-                        - np.bincount(grades, weights=low * (1 - low) / chance, minlength=top + 2))[1:top + 1]
+        by_weight, by_threshold = np.zeros(size), np.zeros(top)
+        for flat, row, own in chunks:
+            tails = _sigmoid(np.bincount(row, weights=state[flat], minlength=len(own))[:, None] - thresholds)
+            tails = np.hstack([np.ones((len(own), 1)), tails, np.zeros((len(own), 1))])
+            low, high = tails[np.arange(len(own)), own], tails[np.arange(len(own)), own + 1]
+            chance = np.maximum(low - high, 1e-12)
+            by_weight += np.bincount(flat, weights=(1 - low - high)[row], minlength=size)
+            by_threshold += (np.bincount(own + 1, weights=high * (1 - high) / chance, minlength=top + 2)
+                             - np.bincount(own, weights=low * (1 - low) / chance, minlength=top + 2))[1:top + 1]
         onwards = by_threshold[::-1].cumsum()[::-1]
-        ascent = np.concatenate((np.bincount(flat, weights=slope[row], minlength=size), onwards[:1], onwards[1:] * gaps)) / len(found)
+        ascent = np.concatenate((by_weight, onwards[:1], onwards[1:] * gaps)) / len(found)
         ascent[:size] -= ridge * state[:size]
         mean, spread = 0.9 * mean + 0.1 * ascent, 0.99 * spread + 0.01 * ascent**2
         state += rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
