@@ -27,10 +27,10 @@ from visitlens.llm.tables import read
 
 SPACE = "▁"
 #: No piece goes on past a space, so each word is encoded alone, with the spaces before it.
-WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+WORDS = re.compile(" *[^ ]+| +")
 MODEL_FILE = "piece_bpe_32k.model"
-#: Encoded words kept per Python worker (about 160 MB); the store is emptied when it is full.
-CACHED_WORDS = 800_000
+#: Encoded words kept per Python worker (about 80 MB); the store is emptied when it is full.
+CACHED_WORDS = 400_000
 #: Pairs of pieces whose agreement is kept per Python worker (about 40 MB).
 CACHED_PAIRS = 200_000
 #: Longer words are encoded each time, so that the store stays small.
@@ -117,9 +117,9 @@ class PieceCodec:
         """The ids of ``text`` and the end id; a null or empty text has the end id only."""
         ids: list[bytes] = []
         if text:
-            for word in WORDS.findall(SPACE + text.replace(" ", SPACE)):
+            for word in WORDS.findall(" " + text.replace(SPACE, " ")):
                 if (known := self._words.get(word)) is None:
-                    known = array("i", self._word(word)).tobytes()
+                    known = array("i", self._word(word.replace(" ", SPACE))).tobytes()
                     if len(word) <= CACHED_LENGTH:
                         if len(self._words) >= CACHED_WORDS:
                             self._words.clear()
