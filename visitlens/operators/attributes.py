@@ -33,7 +33,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.operators.analytics import chunked_row_number, global_row_number
-from visitlens.operators.joins import broadcast_if_small
 from visitlens.operators.profile_ranking import ProfileTable, ship_by_value
 from visitlens.session import shared_dir
 from visitlens.sources.tables import ATTRIBUTES
@@ -120,14 +119,14 @@ class AttributeIndex:
         # The index tables are catalog-sized; they are checkpointed so that each is computed once
         # and later joins read files instead of re-deriving the catalog.
         self.catalog_ids = catalog.select("item_id").checkpoint()
-        tokens = broadcast_if_small(_numbered(vocab, "token", "token_id").checkpoint())
+        tokens = _numbered(vocab, "token", "token_id").checkpoint()
         rows = _tokens(_attribute_rows(catalog, ["item_id", "line_no"]), keyed)
         # (item, attribute, token): one row per attribute whose value is in the vocabulary.
         self.item_tokens = rows.join(tokens, "token").select("item_id", "attribute", "token_id").checkpoint()
         items = self.item_tokens.groupBy("item_id").agg(F.array_sort(F.collect_set("token_id")).alias("profile"))
         profiles = _numbered(items.select("profile").distinct(), "profile", "profile_id")
         tie = F.lit(0) if keyed else F.array_min("profile")
-        profiles = broadcast_if_small(profiles.withColumn("minval", tie.cast("int")).checkpoint())
+        profiles = profiles.withColumn("minval", tie.cast("int")).checkpoint()
         # Candidate items: those with at least one token in the vocabulary.
         self.items = (
             items.join(profiles, "profile")
@@ -139,10 +138,8 @@ class AttributeIndex:
             self.items, ["profile_id"], "line_no", CATALOG_CHUNK, "prank"
         ).checkpoint()
         sizes = self.items.groupBy("profile_id").agg(F.count(F.lit(1)).alias("size"))
-        self.profiles = broadcast_if_small(sizes.join(profiles.select("profile_id", "minval"), "profile_id"))
-        self.profile_tokens = broadcast_if_small(
-            profiles.select("profile_id", F.explode("profile").alias("token_id"))
-        )
+        self.profiles = sizes.join(profiles.select("profile_id", "minval"), "profile_id")
+        self.profile_tokens = profiles.select("profile_id", F.explode("profile").alias("token_id"))
         # Global zero-score order: smallest value, then catalog order.
         chunked = self.items.withColumn("_chunk", F.floor(F.col("line_no") / F.lit(CATALOG_CHUNK)))
         self.zero_order = (

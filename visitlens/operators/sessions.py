@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # A gap of this many seconds (8 hours) or more between two visits of a viewer starts a new session.
 SESSION_GAP_SECONDS = 28_800
 # Width of the time buckets that spread one viewer's events over many tasks; at most the gap.
-BUCKET_SECONDS = 3_600
+BUCKET_SECONDS = 300
 
 SESSION_KEY = ("user_id", "session_id")
 CLEAN_COLUMNS = ("event_id", "user_id", "session_id", "item_id", "ts", "gap_seconds", "position")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.visitlens.output.dir"
@@ -83,3 +84,8 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written at its path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"

@@ -21,6 +21,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlens.session import is_missing
+
 COMMITS = "_commits"
 TOMBSTONE = "_tombstone"
 
@@ -51,7 +53,9 @@ class ChangeLog:
         """``batch_id, attempt``: one committed attempt per batch (no rows before the first commit)."""
         try:
             commits = self.spark.read.parquet(f"{self.root}/{COMMITS}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             commits = self.spark.createDataFrame([], "batch_id bigint, attempt string")
         return commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
@@ -62,8 +66,8 @@ class ChangeLog:
         """
         try:
             rows = self.spark.read.option("basePath", f"{self.root}/{table}").parquet(f"{self.root}/{table}")
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as error:
+            if schema is None or not is_missing(error):
                 raise
             rows = self.spark.createDataFrame(
                 [], f"{schema}, {TOMBSTONE} boolean, batch_id bigint, attempt string"
