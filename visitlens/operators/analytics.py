@@ -251,3 +251,21 @@ def enriched_events(clean: DataFrame, catalog: DataFrame, viewers: DataFrame) ->
         .join(viewers.select("user_id", "country"), "user_id", "left")
         .select("event_id", "user_id", "session_id", "item_id", "ts", "category", "hair", "eyes", "country")
     )
+
+
+def viewer_retention(clean: DataFrame) -> DataFrame:
+    """Of the viewers whose first cleaned session fell in a week, how many came back in each later week.
+
+    Weeks run from Monday 00:00 UTC.  A viewer has one row per week before the
+    window, so no viewer's group grows with its visits.
+    """
+    started = clean.groupBy("user_id", "session_id").agg(F.min("ts").alias("start"))
+    weeks = started.select("user_id", F.date_trunc("week", "start").cast("date").alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    counts = (
+        weeks.withColumn("cohort_week", first)
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+        .agg(F.count(F.lit(1)).alias("n_viewers"))
+    )
+    cohort = F.first("n_viewers").over(Window.partitionBy("cohort_week").orderBy("week_no"))
+    return counts.withColumn("share", F.col("n_viewers") / cohort)

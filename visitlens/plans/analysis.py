@@ -101,6 +101,11 @@ def daily_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.daily_session_stats(Inputs(spark, data_dir).clean)
 
 
+def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each week's new viewers who start a session in each later week."""
+    return A.viewer_retention(Inputs(spark, data_dir).clean)
+
+
 def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return A.enriched_events(inputs.clean, inputs.catalog, inputs.viewers)
