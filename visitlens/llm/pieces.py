@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 from visitlens.llm.tables import read
 
 SPACE = "▁"
+#: The score of pieces that do not exist.
+NEVER = float("-inf")
+#: States of a piece's first or last part while the piece is merged, with the score that ended each.
+Edge = tuple[tuple[str, float], ...]
 #: No piece goes on past a space, so each word is encoded alone, with the spaces before it.
 WORDS = re.compile(" *[^ ]+| +")
 MODEL_FILE = "piece_bpe_32k.model"
@@ -56,7 +60,9 @@ class PieceCodec:
             raise ValueError("the model must have byte pieces, a leading space and no normalisation")
         if any(SPACE in p.lstrip(SPACE) or not characters.issuperset(p) for p in self._ids):
             raise ValueError("the model's pieces must start at spaces and consist of known characters")
-        used = {piece for piece in self._ids if self._merge(piece) == [piece]}  # merging never makes the others
+        merged = {piece: self._merge(piece) for piece in self._ids}
+        used = {piece for piece in merged if merged[piece][0] == [piece]}  # merging never makes the others
+        self._first, self._last = ({piece: merged[piece][side] for piece in used} for side in (1, 2))
         self._shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in used), None) for p in used}
         self._automaton = ahocorasick.Automaton()
         for piece in used:
@@ -66,18 +72,40 @@ class PieceCodec:
         self._agree = lru_cache(maxsize=CACHED_PAIRS)(self._agreement)
         self._words: dict[str, bytes] = {}
 
-    def _merge(self, text: str) -> list[str]:
-        """Merge the characters of a short text: the best-scored pair first, the leftmost of equals."""
-        parts = list(text)
+    def _merge(self, text: str) -> tuple[list[str], Edge, Edge]:
+        """Merge the characters of a short text: the best-scored pair first, the leftmost of equals.
+
+        Also returns how its first and its last part grew: each state with the score of the merge that ended it.
+        """
+        parts, first, last, scores = list(text), [], [], [0.0]
         while len(parts) > 1:
-            score, at = max((self._scores.get(a + b, float("-inf")), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == float("-inf"):
+            score, at = max((self._scores.get(a + b, NEVER), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if score == NEVER:
                 break
+            if at == 0:
+                first.append((parts[0], score))
+            if 2 - at == len(parts):
+                last.append((parts[-1], score))
             parts[-at:-at + 2] = [parts[-at] + parts[-at + 1]]
-        return parts
+            scores.append(score)
+        if scores != sorted(scores, reverse=True):
+            raise ValueError("the model's pieces must score lower than the pieces they are made of")
+        return parts, (*first, (parts[0], NEVER)), (*last, (parts[-1], NEVER))
 
     def _agreement(self, left: str, right: str) -> bool:
-        return self._merge(left + right) == [left, right]
+        """Whether merging both texts anew never joins them: replays the merges next to their border."""
+        lefts, rights = iter(self._last[left]), iter(self._first[right])
+        (a, a_until), (b, b_until) = next(lefts), next(rights)
+        while True:
+            joined = self._scores.get(a + b, NEVER)
+            if joined > a_until and joined >= b_until:
+                return False
+            if a_until < b_until:
+                b, b_until = next(rights)
+            elif a_until > NEVER:
+                a, a_until = next(lefts)
+            else:
+                return True
 
     def _backtrack(self, word: str) -> list[str]:
         """The pieces of a word of known characters."""
