@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +36,11 @@ FREQUENT_SHINGLES = 250_000
 COUNTED_SHINGLES = 4_000_000
 #: Bits by which sets are compared before their shingles are.
 MARKS = 1024
-#: Bits that tell which texts are needed again (8 MB); with very many, some are read without need.
+#: Bits that tell which texts or shingles are needed again (8 MB); with very many, some are read without need.
 FILTER_BITS = 1 << 26
 
 
-def _frequent(spark: SparkSession, documents: DataFrame, words: int, folder: str) -> pd.DataFrame:
+def _frequent(spark: SparkSession, documents: DataFrame, words: int, folder: str) -> pa.Table:
     """The most frequent shingles with their counts, sorted by shingle."""
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -69,7 +70,7 @@ def _frequent(spark: SparkSession, documents: DataFrame, words: int, folder: str
             break
         least = row["level"]
     frequent = counts.filter(level >= F.lit(least)) if least is not None else counts.limit(0)
-    return frequent.toPandas().sort_values("shingle", ignore_index=True)
+    return frequent.toArrow().sort_by("shingle")
 
 
 def _signatures(documents: DataFrame, words: int, percent: int, frequent) -> DataFrame:
@@ -113,22 +114,54 @@ def _near(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     return pairs.filter((100 + percent) * differ <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
 
 
+def _bits(spark: SparkSession, slots: DataFrame):
+    """A broadcast table of ``FILTER_BITS`` bits in which those of ``slots`` are set."""
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    filled = slots.groupBy(F.expr("slot div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    table[filled["at"].to_numpy()] = filled["bits"].to_numpy()
+    return spark.sparkContext.broadcast(table)
+
+
+def _set_in(bits, slots: np.ndarray) -> np.ndarray:
+    """Whether the bit of each slot is set."""
+    return (bits.value[slots // 64] >> (slots % 64) & 1).astype(bool)
+
+
+def _lists(spark: SparkSession, representatives: DataFrame) -> DataFrame:
+    """``node, size, at, shingle``: the listed shingles that several sets list, and a few others.
+
+    Most listed shingles are listed once; a table of bits keeps them out of the shuffles.
+    """
+    slots = representatives.select(F.explode("listed").alias("shingle")).groupBy(F.pmod("shingle", F.lit(FILTER_BITS)).alias("slot"))
+    bits = _bits(spark, slots.agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            lengths = batch["listed"].map(len)
+            shingle = np.concatenate(batch["listed"].to_numpy())
+            at = np.concatenate([np.arange(n) for n in lengths])
+            found = _set_in(bits, shingle & (FILTER_BITS - 1))
+            rows = batch[["node", "size"]].iloc[np.repeat(np.arange(len(batch)), lengths)[found]]
+            yield rows.assign(at=at[found], shingle=shingle[found])
+
+    ids = representatives.schema["node"].dataType.simpleString()
+    return representatives.select("node", "size", "listed").mapInPandas(entries, f"node {ids}, size int, at int, shingle long")
+
+
 def _sets(spark: SparkSession, documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """Node and shingle set of every document in ``nodes``, and of some others.
 
     A table of ``FILTER_BITS`` bits tells which ids may be in ``nodes``, so that texts need no shuffle.
     """
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
-    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
-    filled = nodes.select(slot("node").alias("slot")).groupBy(F.expr("slot div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    table = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    table[filled["at"]] = filled["bits"]
-    shared = spark.sparkContext.broadcast(table)
+    bits = _bits(spark, nodes.select(slot("node").alias("slot")))
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            at = batch["slot"].to_numpy()
-            batch = batch[(shared.value[at // 64] >> (at % 64) & 1).astype(bool)]
+            batch = batch[_set_in(bits, batch["slot"].to_numpy())]
             sets = [shingles(t, words).view(np.int64) for t in batch["text"]]
             yield pd.DataFrame({"node": batch["doc_id"], "set": pd.Series(sets, index=batch.index, dtype=object)})
 
@@ -169,13 +202,13 @@ def similarity_groups(spark: SparkSession, documents: DataFrame, words: int = 5,
     classes = materialize(spark, classes, f"{folder}/classes")
     representatives = signatures.join(classes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi").withColumnRenamed("doc_id", "node")
     marks = representatives.select("node", "size", "marks")
-    entries = representatives.select("node", "size", F.posexplode("listed").alias("at", "shingle"))
-    common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
+    lists = _lists(spark, representatives)
     # Blocks of similar sizes: a set's partners lie in its own block or in the next ones.
     width = math.log(100 / percent) if percent < 100 else 1.0
     block = F.floor(F.log(F.col("size").cast("double")) / width + 1e-9)
-    lists = materialize(spark, entries.join(common, "shingle").withColumn("block", block), f"{folder}/lists")
-    leaders = materialize(spark, lists.groupBy("shingle").agg(F.min(F.struct("node", "size", "at")).alias("leader")), f"{folder}/leaders")
+    leaders = lists.groupBy("shingle").agg(F.min(F.struct("node", "size", "at")).alias("leader"), F.count(F.lit(1)).alias("n"))
+    leaders = materialize(spark, leaders.filter("n > 1").drop("n"), f"{folder}/leaders")
+    led = materialize(spark, lists.join(leaders, "shingle").withColumn("block", block), f"{folder}/lists")
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
         near = materialize(spark, _near(pairs.distinct(), marks, percent), f"{folder}/{name}_near")
@@ -185,7 +218,6 @@ def similarity_groups(spark: SparkSession, documents: DataFrame, words: int = 5,
         sets = materialize(spark, _sets(spark, documents, nodes, words), f"{folder}/{name}_sets")
         return materialize(spark, _similar(near, sets, percent).distinct(), f"{folder}/{name}")
 
-    led = lists.join(leaders, "shingle")
     first = led.filter(
         (F.col("node") != F.col("leader.node"))
         & _can_match(F.col("size"), F.col("at"), F.col("leader.size"), F.col("leader.at"), percent)
