@@ -201,6 +201,7 @@ def similarity_groups(spark: SparkSession, documents: DataFrame, words: int = 5,
     classes = signatures.filter("size > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     classes = materialize(spark, classes, f"{folder}/classes")
     representatives = signatures.join(classes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi").withColumnRenamed("doc_id", "node")
+    representatives = materialize(spark, representatives.drop("digest"), f"{folder}/representatives")
     marks = representatives.select("node", "size", "marks")
     lists = _lists(spark, representatives)
     # Blocks of similar sizes: a set's partners lie in its own block or in the next ones.
