@@ -83,3 +83,8 @@ class Run:
     def clean(self) -> DataFrame:
         """The cleaned sessions of this run, written on first use."""
         return self.save(self.inputs.clean, "clean_sessions")
+
+    @property
+    def catalog(self) -> DataFrame:
+        """The catalog, written on first use: Spark splits skewed joins with a written table only."""
+        return self.save(self.inputs.catalog, "catalog")
