@@ -30,6 +30,20 @@ def test_csv_inputs_round_trip(spark, data_root):
         assert got == want, diff(got, want)
 
 
+def test_plain_csv_files(spark, tmp_path, caplog):
+    (tmp_path / "performers.csv").write_text('hair,item_id,category\n" red, ""dark""\nor not ",7,""\n,3,dance\n')
+    (tmp_path / "visits.csv").write_text("user_id,item_id,timestamp\n1,7,100\n1,3,100\n1,3,100\n1,,100\n2,3,100\n")
+    (tmp_path / "viewers.csv").write_text("user_id,country\n1,USA\n")
+    (tmp_path / "eval_sessions.csv").write_text('session_items,user_id,session_id\n"7, 3",1,0\n')
+    read = lambda name: [tuple(r) for r in read_table(spark, str(tmp_path), name).collect()]
+    assert read("performers") == [(7, None, ' red, "dark"\nor not ', None, 7), (3, "dance", None, None, 3)]
+    assert "no column 'eyes'" in caplog.text
+    assert read("viewers") == [(1, "USA", None)]
+    assert read("eval_sessions") == [("1", "0", "7, 3")]
+    clean = clean_sessions(load_visits(read_table(spark, str(tmp_path), "visits")))
+    assert sorted((r.user_id, r.item_id, r.position) for r in clean.collect()) == [(1, 3, 1), (1, 7, 2)]
+
+
 def test_exported_sessions_read_back(spark, data_root):
     scratch = tempfile.mkdtemp(prefix="export-test-")
     sequences = session_sequences(clean_sessions(load_visits(read_table(spark, f"{data_root}/odd", "visits"))))

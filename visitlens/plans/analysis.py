@@ -37,8 +37,8 @@ def session_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_exits(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return S.session_exits(inputs.clean, inputs.catalog)
+    run = Run(spark, data_dir, "session_exits")
+    return S.session_exits(run.inputs.clean, run.catalog)
 
 
 def session_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ def top_exit_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exit_categories_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return A.exit_categories_by_country(inputs.clean, inputs.catalog, inputs.viewers)
+    run = Run(spark, data_dir, "exit_categories_by_country")
+    return A.exit_categories_by_country(run.inputs.clean, run.catalog, run.inputs.viewers)
 
 
 def user_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +107,8 @@ def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return A.enriched_events(inputs.clean, inputs.catalog, inputs.viewers)
+    run = Run(spark, data_dir, "enriched_events")
+    return A.enriched_events(run.inputs.clean, run.catalog, run.inputs.viewers)
 
 
 def approx_session_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,4 +167,4 @@ def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis job: clean sessions once, write them, and report the six statistics."""
     run = Run(spark, data_dir, "session_report")
     clean = run.clean
-    return report_row(spark, clean, run.inputs.catalog, run.inputs.viewers, run)
+    return report_row(spark, clean, run.catalog, run.inputs.viewers, run)

@@ -8,6 +8,7 @@ computed once per distinct request list and joined back to the sessions.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from visitlens.operators import similarity as SIM
 from visitlens.operators.sessions import clean_sessions, session_sequences
 from visitlens.plans.analysis import report_row
 from visitlens.plans.inputs import Inputs, Run
-from visitlens.plans.models import neighbors_from_weights, pad_attributes
+from visitlens.plans.models import fit_similarity, neighbors_from_weights, pad_attributes
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +57,7 @@ def holdout_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _attribute_recs(run: Run, requests: DataFrame, top_n: int) -> DataFrame:
-    catalog = run.inputs.catalog
+    catalog = run.catalog
     model = run.save(AT.fit_attribute_model(run.clean, pad_attributes(catalog)), "attribute_counts")
     return AT.recommend_by_attributes(requests, catalog, model, top_n)
 
@@ -74,7 +75,7 @@ def _session_hits(spark: SparkSession, data_dir: str, job: str, model: str) -> D
     if model == "attributes":
         recs = _attribute_recs(run, requests, ATTRIBUTE_K)
     else:
-        recs = NB.recommend_hybrid(requests, run.inputs.catalog, _implicit_neighbors(run, HYBRID_K), HYBRID_K)
+        recs = NB.recommend_hybrid(requests, run.catalog, _implicit_neighbors(run, HYBRID_K), HYBRID_K)
     recs = run.save(recs, "recommendations")
     return run.save(EV.session_hits(holdout, requests, recs), "session_hits")
 
@@ -89,33 +90,44 @@ def session_hits_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _session_hits(spark, data_dir, "session_hits_hybrid", "hybrid")
 
 
-def _evaluate_file(spark: SparkSession, data_dir: str, job: str, model: str) -> DataFrame:
+def _evaluate_file(spark: SparkSession, data_dir: str, job: str, models: tuple[str, ...]) -> DataFrame:
+    """Analyze, train each model with all its tables and score it on the evaluation file; one row per model."""
     run = Run(spark, data_dir, job)
-    run.save(report_row(spark, run.clean, run.inputs.catalog, run.inputs.viewers, run), "session_report")
+    run.save(report_row(spark, run.clean, run.catalog, run.inputs.viewers, run), "session_report")
     holdout = run.save(_holdout(run, record=True), "holdout")
     requests = run.save(EV.distinct_requests(holdout), "requests")
-    if model == "attributes":
-        k = ATTRIBUTE_K
-        recs = _attribute_recs(run, requests, k)
-    else:
-        k = HYBRID_K
-        recs = NB.recommend_hybrid(requests, run.inputs.catalog, _implicit_neighbors(run, k), k)
-    recs = run.save(recs, "recommendations")
-    hits = run.save(EV.session_hits(holdout, requests, recs), "session_hits")
-    return EV.rate_columns(
-        hits.agg(F.count(F.lit(1)).alias("n_sessions"), F.count_if("hit").alias("n_hits"))
-        .withColumn("model", F.lit(model)).withColumn("k", F.lit(k))
-    )
+    rates = []
+    for model in models:
+        if model == "attributes":
+            k = ATTRIBUTE_K
+            counts = run.save(AT.fit_attribute_model(run.clean, pad_attributes(run.catalog)), "attribute_counts")
+            run.save(AT.combined_crosstab(counts), "combined_crosstab")
+            recs = AT.recommend_by_attributes(requests, run.catalog, counts, k)
+        else:
+            k = HYBRID_K
+            recs = NB.recommend_hybrid(requests, run.catalog, fit_similarity(run.clean, run.catalog, k, run=run).neighbors, k)
+        recs = run.save(recs, f"recommendations_{model}")
+        hits = run.save(EV.session_hits(holdout, requests, recs), f"session_hits_{model}")
+        rates.append(EV.rate_columns(
+            hits.agg(F.count(F.lit(1)).alias("n_sessions"), F.count_if("hit").alias("n_hits"))
+            .withColumn("model", F.lit(model)).withColumn("k", F.lit(k))
+        ))
+    return reduce(DataFrame.unionByName, rates)
 
 
 def evaluate_attributes_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """First evaluation job: analyze, train the attribute model, score it at five on the file."""
-    return _evaluate_file(spark, data_dir, "evaluate_attributes_file", "attributes")
+    return _evaluate_file(spark, data_dir, "evaluate_attributes_file", ("attributes",))
 
 
 def evaluate_hybrid_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second evaluation job: analyze, train the hybrid model, score it at ten on the file."""
-    return _evaluate_file(spark, data_dir, "evaluate_hybrid_file", "hybrid")
+    return _evaluate_file(spark, data_dir, "evaluate_hybrid_file", ("hybrid",))
+
+
+def evaluate_both_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both evaluation jobs in one run: analyze once, train both models and score them on the file."""
+    return _evaluate_file(spark, data_dir, "evaluate_both_models", ("attributes", "hybrid"))
 
 
 def _session_holdout(clean: DataFrame) -> DataFrame:
@@ -137,7 +149,7 @@ def hit_rate_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "hit_rate_hybrid")
     holdout = run.save(_session_holdout(run.clean), "holdout")
     requests = run.save(EV.distinct_requests(holdout), "requests")
-    recs = NB.recommend_hybrid(requests, run.inputs.catalog, _implicit_neighbors(run, HYBRID_K), HYBRID_K)
+    recs = NB.recommend_hybrid(requests, run.catalog, _implicit_neighbors(run, HYBRID_K), HYBRID_K)
     return EV.hit_rate(holdout, requests, run.save(recs, "recommendations"), "hybrid", HYBRID_K)
 
 
@@ -148,7 +160,7 @@ def hit_rate_explicit(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = run.save(SIM.user_item_weights_explicit(run.inputs.table("interactions")), "user_item_weights")
     neighbors = run.save(neighbors_from_weights(weights, HYBRID_K), "item_neighbors")
     requests = run.save(EV.distinct_requests(holdout), "requests")
-    recs = NB.recommend_hybrid(requests, run.inputs.catalog, neighbors, HYBRID_K)
+    recs = NB.recommend_hybrid(requests, run.catalog, neighbors, HYBRID_K)
     return EV.hit_rate(holdout, requests, run.save(recs, "recommendations"), "hybrid_explicit", HYBRID_K)
 
 
@@ -169,7 +181,7 @@ def hit_rate_by_k(spark: SparkSession, data_dir: str, max_k: int = 10) -> DataFr
         F.col("rank") <= F.col("k")
     )
     neighbors = _implicit_neighbors(run, max_k)
-    hybrid_by_k = run.save(NB.recommend_hybrid_by_k(requests, run.inputs.catalog, neighbors, ks), "hybrid_recs")
+    hybrid_by_k = run.save(NB.recommend_hybrid_by_k(requests, run.catalog, neighbors, ks), "hybrid_recs")
     return EV.hit_rate_by_k(holdout, requests, attr_by_k, "attributes", ks).unionByName(
         EV.hit_rate_by_k(holdout, requests, hybrid_by_k, "hybrid", ks)
     )
@@ -185,7 +197,7 @@ def time_split_evaluation(spark: SparkSession, data_dir: str, cutoff: str = TIME
     test = run.clean.join(starts, ["user_id", "session_id"], "left_semi")
     holdout = run.save(_session_holdout(test), "holdout")
     requests = run.save(EV.distinct_requests(holdout), "requests")
-    catalog = run.inputs.catalog
+    catalog = run.catalog
     attr_model = run.save(AT.fit_attribute_model(train, pad_attributes(catalog)), "attribute_counts")
     attr = run.save(AT.recommend_by_attributes(requests, catalog, attr_model, ATTRIBUTE_K), "attribute_recs")
     neighbors = _implicit_neighbors(run, HYBRID_K, train, "_train")
@@ -204,7 +216,7 @@ def next_item_recommender(spark: SparkSession, data_dir: str, top_n: int = ATTRI
     are written as the run's ``hit_rates`` table and logged.
     """
     run = Run(spark, data_dir, "next_item_recommender")
-    catalog = run.save(run.inputs.catalog, "catalog")
+    catalog = run.catalog
     model = NX.fit_next_item(run.clean, catalog, _implicit_neighbors(run, HYBRID_K))
     model = NX.NextItemModel(
         run.save(model.transitions, "transitions"), model.neighbors, run.save(model.popular, "popular")

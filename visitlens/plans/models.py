@@ -74,7 +74,7 @@ def fit_attribute_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the attribute model on written cleaned sessions; write both count tables."""
     run = Run(spark, data_dir, "fit_attribute_model")
     clean = run.clean
-    counts = run.save(AT.fit_attribute_model(clean, pad_attributes(run.inputs.catalog)), "attribute_counts")
+    counts = run.save(AT.fit_attribute_model(clean, pad_attributes(run.catalog)), "attribute_counts")
     run.save(AT.combined_crosstab(counts), "combined_crosstab")
     return counts
 
@@ -124,7 +124,7 @@ def fit_similarity_model(spark: SparkSession, data_dir: str, interactions: DataF
     run = Run(spark, data_dir, "fit_similarity_model")
     clean = run.clean
     weights = SIM.user_item_weights_explicit(interactions) if interactions is not None else None
-    return fit_similarity(clean, run.inputs.catalog, weights=weights, run=run).summary()
+    return fit_similarity(clean, run.catalog, weights=weights, run=run).summary()
 
 
 def incremental_fit_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

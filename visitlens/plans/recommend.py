@@ -26,7 +26,7 @@ def _requests(run: Run) -> DataFrame:
 
 def _attribute_model(run: Run) -> DataFrame:
     clean = run.clean
-    return run.save(AT.fit_attribute_model(clean, pad_attributes(run.inputs.catalog)), "attribute_counts")
+    return run.save(AT.fit_attribute_model(clean, pad_attributes(run.catalog)), "attribute_counts")
 
 
 def _neighbors(run: Run, k: int) -> DataFrame:
@@ -39,7 +39,7 @@ def recommend_by_attributes(spark: SparkSession, data_dir: str, top_n: int = AT.
     """Attribute-overlap recommendations (five per request by default), written as a table."""
     run = Run(spark, data_dir, "recommend_by_attributes")
     model = _attribute_model(run)
-    recs = AT.recommend_by_attributes(_requests(run), run.inputs.catalog, model, top_n)
+    recs = AT.recommend_by_attributes(_requests(run), run.catalog, model, top_n)
     return run.save(recs, "recommendations")
 
 
@@ -47,7 +47,7 @@ def recommend_by_attributes_keyed(spark: SparkSession, data_dir: str, top_n: int
     """Attribute recommendations where a value matches only within its own attribute."""
     run = Run(spark, data_dir, "recommend_by_attributes_keyed")
     model = _attribute_model(run)
-    recs = AT.recommend_by_attributes(_requests(run), run.inputs.catalog, model, top_n, keyed=True)
+    recs = AT.recommend_by_attributes(_requests(run), run.catalog, model, top_n, keyed=True)
     return run.save(recs, "recommendations")
 
 
@@ -55,19 +55,19 @@ def similar_by_attributes_per_item(spark: SparkSession, data_dir: str, top_n: in
     """'More like this': attribute recommendations for every catalog performer on its own."""
     run = Run(spark, data_dir, "similar_by_attributes_per_item")
     model = _attribute_model(run)
-    return run.save(AT.similar_by_attributes_per_item(run.inputs.catalog, model, top_n), "similar_items")
+    return run.save(AT.similar_by_attributes_per_item(run.catalog, model, top_n), "similar_items")
 
 
 def recommend_by_neighbors(spark: SparkSession, data_dir: str, k: int = NB.DEFAULT_TOP_N) -> DataFrame:
     """The collaborative arm alone: concatenated neighbor lists, no exclusion, no cut."""
     run = Run(spark, data_dir, "recommend_by_neighbors")
-    return NB.recommend_by_neighbors(_requests(run), run.inputs.catalog, _neighbors(run, k), k)
+    return NB.recommend_by_neighbors(_requests(run), run.catalog, _neighbors(run, k), k)
 
 
 def recommend_hybrid(spark: SparkSession, data_dir: str, top_n: int = NB.DEFAULT_TOP_N) -> DataFrame:
     """Hybrid recommendations (ten per request by default), written as a table."""
     run = Run(spark, data_dir, "recommend_hybrid")
-    recs = NB.recommend_hybrid(_requests(run), run.inputs.catalog, _neighbors(run, top_n), top_n)
+    recs = NB.recommend_hybrid(_requests(run), run.catalog, _neighbors(run, top_n), top_n)
     return run.save(recs, "recommendations")
 
 
@@ -76,8 +76,8 @@ def recommend_hybrid_attributes(spark: SparkSession, data_dir: str, top_n: int =
     run = Run(spark, data_dir, "recommend_hybrid_attributes")
     requests = _requests(run)
     model = _attribute_model(run)
-    content = run.save(AT.recommend_by_attributes(requests, run.inputs.catalog, model, top_n), "attribute_recs")
-    recs = NB.recommend_hybrid_attributes(requests, run.inputs.catalog, _neighbors(run, top_n), content, top_n)
+    content = run.save(AT.recommend_by_attributes(requests, run.catalog, model, top_n), "attribute_recs")
+    recs = NB.recommend_hybrid_attributes(requests, run.catalog, _neighbors(run, top_n), content, top_n)
     return run.save(recs, "recommendations")
 
 
@@ -89,7 +89,7 @@ def explicit_neighbors(run: Run, k: int) -> DataFrame:
 def recommend_hybrid_explicit(spark: SparkSession, data_dir: str, top_n: int = NB.DEFAULT_TOP_N) -> DataFrame:
     """Hybrid recommendations from a model trained on explicit ratings."""
     run = Run(spark, data_dir, "recommend_hybrid_explicit")
-    recs = NB.recommend_hybrid(_requests(run), run.inputs.catalog, explicit_neighbors(run, top_n), top_n)
+    recs = NB.recommend_hybrid(_requests(run), run.catalog, explicit_neighbors(run, top_n), top_n)
     return run.save(recs, "recommendations")
 
 
@@ -104,7 +104,7 @@ def recommend_for_last_sessions(spark: SparkSession, data_dir: str, top_n: int =
         .agg(F.max_by("item_ids", "session_id").alias("item_ids"))
         .select(F.col("user_id").alias("request_id"), "item_ids")
     )
-    recs = NB.recommend_hybrid(latest, run.inputs.catalog, neighbors, top_n)
+    recs = NB.recommend_hybrid(latest, run.catalog, neighbors, top_n)
     return run.save(recs.withColumnRenamed("request_id", "user_id"), "recommendations")
 
 
@@ -115,7 +115,7 @@ def analyze_train_recommend(spark: SparkSession, data_dir: str, top_n: int = 5)
     once and serve the report and the training.
     """
     run = Run(spark, data_dir, "analyze_train_recommend")
-    catalog = run.save(run.inputs.catalog, "catalog")
+    catalog = run.catalog
     viewers = run.save(load_viewers(run.inputs.viewers), "viewers")
     run.save(quarantined_visits(run.inputs.visits), "quarantine")
     clean = run.clean

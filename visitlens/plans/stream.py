@@ -16,7 +16,7 @@ from visitlens.streaming.sessions_stream import SessionStream
 
 def _stream(spark: SparkSession, data_dir: str, job: str, report: bool = False) -> SessionStream:
     run = Run(spark, data_dir, job)
-    catalog = run.save(run.inputs.catalog, "catalog")
+    catalog = run.catalog
     stream = SessionStream(spark, f"{run.dir}/stream", catalog, run.inputs.viewers, report=report)
     stream.run(f"{data_dir.rstrip('/')}/visits.parquet")
     return stream

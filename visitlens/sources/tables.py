@@ -6,7 +6,16 @@ type upstream then fails the read instead of silently changing results.
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from visitlens.session import is_missing
+
+log = logging.getLogger(__name__)
 
 # Column layout of each input table, as Spark DDL.
 SCHEMAS = {
@@ -27,23 +36,51 @@ SCHEMAS = {
 ATTRIBUTES = ("category", "hair", "eyes")
 
 
+# What stands in for columns that plain exports lack: the order of the catalog and the identity of a visit.
+STAND_INS = {
+    "performers": {"line_no": "item_id"},
+    "visits": {"event_id": "struct(item_id, timestamp, user_id)"},
+}
+
+
+def _warn_about_attributes(name: str, columns: list[str]) -> None:
+    for attribute in ATTRIBUTES if name == "performers" else ():
+        if attribute not in columns:
+            log.warning("the catalog has no column %r; it is treated as all null", attribute)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with the table's fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet`` with the table's fixed schema, or else ``<data_dir>/<name>.csv``."""
+    path = f"{data_dir.rstrip('/')}/{name}"
+    try:
+        if name == "performers":
+            _warn_about_attributes(name, spark.read.parquet(f"{path}.parquet").columns)
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+    return read_csv_table(spark, f"{path}.csv", name)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headered CSV file or folder holding one of the input tables.
 
-    Catalog, viewers and visits may also arrive as headered CSV files; this
-    reader accepts them with the same fixed schema.
+    Columns are found by name, in any order.  Empty fields are null; other text
+    is kept exactly, line breaks included.  Absent columns are null, except that
+    ``item_id`` orders a catalog without line numbers, and that visits without
+    event ids are told apart by viewer, performer and time.
     """
-    return (
-        spark.read.schema(SCHEMAS[name])
-        .option("header", True)
+    rows = (
+        spark.read.option("header", True)
         .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    _warn_about_attributes(name, rows.columns)
+    fields = StructType.fromDDL(SCHEMAS[name]).fields
+    known = rows.select(*[F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in fields if f.name in rows.columns])
+    stand_ins = STAND_INS.get(name, {})
+    return known.select(*[
+        f.name if f.name in rows.columns else (F.expr(stand_ins[f.name]) if f.name in stand_ins else F.lit(None).cast(f.dataType)).alias(f.name) for f in fields
+    ])
