@@ -1,7 +1,7 @@
 """Secret scanning with links between the parts of one credential.
 
 Strong findings (long assigned values, access key ids, long hex strings) are
-reported wherever they stand.  Weak candidates (user names, short assigned
+reported wherever they stand.  Weak candidates (user names, other assigned
 values, service addresses) mean little alone; they are reported only when the
 complementary parts of a credential stand within the same scope, a stretch of
 text around the candidate.  The join of candidates with scopes runs over each
@@ -19,8 +19,22 @@ VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGN = r"(?i:(password|passwd|secret|token|api_?key))" + VALUE
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-USER = r"(?i:\b(user|username|login|account|client_?id))" + VALUE
-KEY = r"(?i:\b(password|passwd|secret|token|api_?key|key|pass|pwd|auth))" + VALUE
+ID_WORDS = "user|username|login|account|client[_-]?id|key[_-]?id"
+KEY_WORDS = "password|passwd|secret|token|api_?key|key|pass|pwd|auth"
+
+
+def _named(words: str, others: str) -> str:
+    """Assignments to a name with one of ``words``, alone or joined to more by _ or -, as in DB_USER or secret_access_key.
+
+    The last known word decides what a name means, so none of ``others`` may follow: user_password is no user.
+    Access key ids are a kind of their own and no values here.
+    """
+    rest = rf"(?![A-Za-z0-9_-]*[_-](?:{others})(?![A-Za-z0-9]))(?:[_-][A-Za-z0-9_-]*+)?+"
+    return rf"(?i:(?<![\p{{L}}\p{{N}}])({words}){rest})" + VALUE.replace("([", rf"((?!{ACCESS})[")
+
+
+USER = _named(ID_WORDS, KEY_WORDS)
+KEY = _named(KEY_WORDS, f"{ID_WORDS}|id")
 ENDPOINT = r"(?i:https?|ftp|jdbc:[a-z]+|postgres|postgresql|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9.-]+"
 
 #: Kinds of findings in the order in which equal starts are listed; the last three are weak.
@@ -33,8 +47,8 @@ SCOPE = 200
 SPANS = "array<struct<start:int,rank:int,end:int>>"
 
 
-def _spans(text: Column, kind: str, pattern: str, holds: Column, least: int = 0, most: int = 2**31 - 1) -> Column:
-    """Matches of ``pattern`` whose second group has ``least`` to ``most`` characters.
+def _spans(text: Column, kind: str, pattern: str, holds: Column, least: int = 0) -> Column:
+    """Matches of ``pattern`` whose second group has ``least`` characters or more.
 
     ``holds`` is a cheap condition that every text with a match meets.  The text
     between matches gives their positions.
@@ -47,7 +61,7 @@ def _spans(text: Column, kind: str, pattern: str, holds: Column, least: int = 0,
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["found"])
-        fits = F.length(x["value"]).between(least, most)  # null after the last match
+        fits = F.length(x["value"]) >= least  # null after the last match
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
         return F.struct(end.alias("at"), F.when(fits, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
@@ -57,7 +71,7 @@ def _spans(text: Column, kind: str, pattern: str, holds: Column, least: int = 0,
 
 
 def _with_nearest(spans: Column, sign: int) -> Column:
-    """Every span with the start of the last identifier, secret and endpoint up to it."""
+    """Every span with the start of the last identifier, secret and endpoint up to it, and the end of the last long assigned value."""
     far = F.lit(-sign * 2**30)
 
     def step(state: Column, span: Column) -> Column:
@@ -65,26 +79,28 @@ def _with_nearest(spans: Column, sign: int) -> Column:
             F.when(span["rank"].isin([KINDS.index(k) for k in kinds]), span["start"]).otherwise(state[part]).alias(part)
             for part, kinds in PARTS.items()
         ]
+        seen.append(F.when(span["rank"] == KINDS.index("assign"), span["end"]).otherwise(state["assigned"]).alias("assigned"))
         return F.struct(*seen, F.concat(state["out"], F.array(F.struct(span.alias("span"), *seen))).alias("out"))
 
-    fields = ",".join(f"{part}:int" for part in PARTS)
-    first = F.struct(*[far.alias(p) for p in PARTS],
+    fields = ",".join(f"{part}:int" for part in (*PARTS, "assigned"))
+    first = F.struct(*[far.alias(p) for p in PARTS], F.lit(0).alias("assigned"),
                      F.array().cast(f"array<struct<span:struct<start:int,rank:int,end:int>,{fields}>>").alias("out"))
     return F.aggregate(spans, first, step, lambda state: state["out"])
 
 
 def _linked(spans: Column, scope: int) -> Column:
-    """Drop the weak spans without complementary parts in their scope."""
+    """Drop the weak spans without complementary parts in their scope, and keys inside a long assigned value's span."""
     both = F.arrays_zip(_with_nearest(spans, 1).alias("before"),
                         F.reverse(_with_nearest(F.reverse(spans), -1)).alias("after"))
 
     def stays(x: Column) -> Column:
         start, rank = x["before"]["span"]["start"], x["before"]["span"]["rank"]
+        apart = x["before"]["span"]["end"] > x["before"]["assigned"]
         near = {p: (start - x["before"][p] <= scope) | (x["after"][p] - start <= scope) for p in PARTS}
         return (
             (rank < KINDS.index("user"))
             | ((rank == KINDS.index("user")) & near["secret"])
-            | ((rank == KINDS.index("key")) & (near["identifier"] | near["endpoint"]))
+            | ((rank == KINDS.index("key")) & apart & (near["identifier"] | near["endpoint"]))
             | ((rank == KINDS.index("endpoint")) & near["identifier"] & near["secret"])
         )
 
@@ -106,7 +122,7 @@ def find_secrets(text: Column, scope: int = SCOPE) -> Column:
     )
     weak = F.concat(
         _spans(text, "user", USER, assigns, least=3),
-        _spans(text, "key", KEY, assigns, least=6, most=11),
+        _spans(text, "key", KEY, assigns, least=6),
         _spans(text, "endpoint", ENDPOINT, text.contains("://")),
     )
     return F.when(assigns, _linked(F.array_sort(F.concat(strong, weak)), scope)).otherwise(F.array_sort(strong))
