@@ -1,13 +1,16 @@
-"""License scanning: winnowed fingerprints pick candidates, banded alignment measures them.
+"""License scanning: winnowed fingerprints pick candidates, alignment measures them.
 
 Every template leaves the smallest hash of each few neighbouring word triples in
 an inverted index.  Where a text shares one, the template's words are aligned with
-the text around it, with a bounded number of inserted or missing words.
+the text around it, with a bounded number of inserted or missing words.  A match
+counts only if the words that tell versions and variants apart agree, and of
+overlapping matches the one that explains the text best.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm.decontamination import normal
-from visitlens.llm.license_texts import TEMPLATES
+from visitlens.llm.license_texts import TELLING, VARIANTS, templates as license_templates
 from visitlens.llm.shingles import mix, word_hashes
 from visitlens.llm.tables import read
 
@@ -24,6 +27,8 @@ from visitlens.llm.tables import read
 WORDS, WINNOW = 3, 3
 #: Share of a template's words that a text must have in order.
 COVERAGE = 0.8
+#: Up to so many words, a template is a statement or notice; longer ones are whole licenses.
+NOTICE_WORDS = 100
 
 FOUND = "array<struct<license:string,coverage:double,start:int,end:int>>"
 
@@ -37,33 +42,45 @@ def _fingerprints(words: np.ndarray) -> np.ndarray:
     return joined
 
 
-def align(template: list[int], text: list[int], shift: int, band: int) -> tuple[int, int, int]:
-    """Most words of ``template`` that stand in order in ``text``, with the first and the end of their places there.
+def _common(template: list[int], text: list[int]) -> tuple[int, int]:
+    """Most words of ``template`` that stand in order in ``text``, and the end of the shortest beginning of ``text`` with as many.
 
-    Word ``j`` of the template may only match words ``j + shift - band`` to ``j + shift + band``.
-    Among alignments of as many words, the shortest counts.
+    One row of the table of common subsequences is the bits of one number: a 0 where the count grows.
     """
-    nothing = (0, 0, 0)  # matched words, minus the first place, minus the end: larger is better
-    above: dict[int, tuple[int, int, int]] = {}
+    places: dict[int, int] = {}
     for j, word in enumerate(template):
-        row: dict[int, tuple[int, int, int]] = {}
-        best = nothing
-        for i in range(max(0, j + shift - band), min(len(text), j + shift + band + 1)):
-            best = max(best, above.get(i, nothing))
-            if text[i] == word:
-                matched, first, _ = above.get(i - 1, nothing)
-                best = max(best, (matched + 1, first if matched else -i, -i - 1))
-            row[i] = best
-        above = row
-    matched, first, end = max(above.values(), default=nothing)
-    return matched, -first, -end
+        places[word] = places.get(word, 0) | 1 << j
+    row = full = (1 << len(template)) - 1
+    most = end = 0
+    for i, word in enumerate(text):
+        same = row & places.get(word, 0)
+        if same:
+            row = (row + same | row - same) & full
+            matched = len(template) - row.bit_count()
+            if matched > most:
+                most, end = matched, i + 1
+    return most, end
+
+
+def align(template: list[int], text: list[int], least: float) -> tuple[int, int, int] | None:
+    """Most words of ``template`` that stand in order in ``text``, with the first and the end of their places there.
+
+    Fewer than ``least`` words are no match.
+    """
+    matched, end = _common(template, text)
+    if matched < least:
+        return None
+    return matched, end - _common(template[::-1], text[:end][::-1])[1], end
 
 
 class LicenseIndex:
     """Inverted index from fingerprints to the places where templates have them."""
 
-    def __init__(self, templates: dict[str, list[str]] = TEMPLATES):
-        self.templates = [(name, word_hashes(normal(text)).tolist()) for name, texts in templates.items() for text in texts]
+    def __init__(self, templates: dict[str, list[str]] | None = None):
+        texts = license_templates() if templates is None else templates
+        self.templates = [(name, word_hashes(normal(text)).tolist()) for name, own in texts.items() for text in own]
+        self.counts = [Counter(words) for _, words in self.templates]
+        self.telling, self.variants = (frozenset(word_hashes(normal(words)).tolist()) for words in (TELLING, VARIANTS))
         places: dict[int, list[tuple[int, int]]] = {}
         for t, (_, words) in enumerate(self.templates):
             prints = _fingerprints(np.array(words, dtype=np.uint64)).tolist()
@@ -73,6 +90,12 @@ class LicenseIndex:
         self.prints = np.array(sorted(places), dtype=np.uint64)
         self.places = places
 
+    def _agrees(self, template: list[int], part: list[int]) -> bool:
+        """Whether ``part`` of a text names the license, version and variant of ``template``."""
+        if len(template) <= NOTICE_WORDS:
+            return [w for w in part if w in self.telling] == [w for w in template if w in self.telling]
+        return Counter(w for w in part if w in self.variants) <= Counter(w for w in template if w in self.variants)
+
     def scan(self, text: str | None, coverage: float = COVERAGE) -> list[tuple[str, float, int, int]]:
         """License, matched coverage and character span of every notice in ``text``, in order, without overlaps."""
         content = normal(text)
@@ -81,19 +104,24 @@ class LicenseIndex:
         if not len(prints) or not len(self.prints):
             return []
         nearest = np.minimum(np.searchsorted(self.prints, prints), len(self.prints) - 1)
-        found, done = [], {}
+        found, done = [], set()
         for at in np.flatnonzero(self.prints[nearest] == prints).tolist():
             for t, place in self.places[int(prints[at])]:
                 name, template = self.templates[t]
                 band = 2 + len(template) // 10
-                if abs(at - place - done.get(t, -10**9)) <= band:
+                if (t, (at - place) // (band + 1)) in done:
                     continue  # aligned from an earlier fingerprint of the same notice
-                done[t] = at - place
-                low = max(0, at - place - band)
+                done.add((t, (at - place) // (band + 1)))
+                low, least = max(0, at - place - band), coverage * len(template)
                 part = words[low:at - place + len(template) + band].tolist()
-                matched, first, end = align(template, part, at - place - low, band)
-                if matched >= coverage * len(template):
-                    found.append((matched, matched / len(template), low + first, low + end, name))
+                if len(part) < least or (self.counts[t] & Counter(part)).total() < least:
+                    continue  # too few common words in any order
+                match = align(template, part, least)
+                if match is None:
+                    continue
+                matched, first, end = match
+                if self._agrees(template, part[first:end]):
+                    found.append((2 * matched - len(template), matched / len(template), low + first, low + end, name))
         if not found:
             return []
         spans, chosen = [m.span() for m in re.finditer(rb"[^ ]+", content)], []
@@ -105,7 +133,7 @@ class LicenseIndex:
         return [(name, share, place(spans[first][0]), place(spans[end - 1][1])) for name, share, first, end in sorted(chosen, key=lambda c: c[2])]
 
 
-def licenses(spark: SparkSession, text: Column, templates: dict[str, list[str]] = TEMPLATES, coverage: float = COVERAGE) -> Column:
+def licenses(spark: SparkSession, text: Column, templates: dict[str, list[str]] | None = None, coverage: float = COVERAGE) -> Column:
     """The license notices of ``text``; null, empty and unmatched texts have none."""
     index = spark.sparkContext.broadcast(LicenseIndex(templates))
 
