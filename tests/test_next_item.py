@@ -7,6 +7,7 @@ from visitlens.operators import evaluation as EV
 from visitlens.operators import next_item as NX
 from visitlens.operators import similarity as SIM
 from visitlens.operators.sessions import clean_sessions
+from visitlens.plans import evaluate
 from visitlens.sources.catalog import load_catalog
 from visitlens.sources.tables import read_table
 from visitlens.sources.visits import load_visits
@@ -17,8 +18,7 @@ def test_beats_attributes_on_held_out_sessions(spark, data_root):
     catalog = load_catalog(read_table(spark, data_dir, "performers")).cache()
     clean = clean_sessions(load_visits(read_table(spark, data_dir, "visits"))).cache()
     weights = SIM.user_item_weights(clean)
-    neighbors = SIM.item_neighbors(SIM.item_similarity(weights), SIM.trained_items(weights), 10)
-    model = NX.fit_next_item(clean, catalog, neighbors)
+    model = NX.fit_next_item(clean, catalog, SIM.item_similarity(weights))
     holdout = EV.holdout_last(EV.parse_session_items(read_table(spark, data_dir, "eval_sessions"))).cache()
     requests = EV.distinct_requests(holdout).cache()
     mine = NX.recommend_next(model, requests, catalog, 5).cache()
@@ -34,3 +34,25 @@ def test_beats_attributes_on_held_out_sessions(spark, data_root):
     assert mine.join(catalog, "item_id", "left_anti").count() == 0
     own = requests.select("request_id", F.explode("item_ids").alias("item_id"))
     assert mine.join(own, ["request_id", "item_id"], "left_semi").count() == 0
+
+
+def test_weak_partners_of_all_request_items_add_up(spark, tmp_path):
+    # Performers 1 and 2 have twelve closer partners each; 99 is the only one that both share.
+    histories = [(1, 10 + i) for i in range(12)] + [(2, 30 + i) for i in range(12)] + [(1, 99), (2, 99)]
+    visits = []
+    for user, items in enumerate(histories):
+        for day, item in enumerate(items):
+            removed = 1000 + 2 * user + day  # ends the session outside the catalog, so that no successors count
+            visits += [(len(visits) + i, user, x, 1_772_500_000 + 86_400 * day + 60 * i) for i, x in enumerate((item, removed))]
+    tables = {
+        "visits": spark.createDataFrame(visits, "event_id long, user_id long, item_id long, timestamp long").selectExpr(
+            "*", "timestamp_seconds(timestamp) AS received_at", "'web' AS device", "CAST(NULL AS string) AS referrer"),
+        "performers": spark.createDataFrame(
+            [(x, "a", "b", "c", n) for n, x in enumerate(sorted({x for h in histories for x in h}))],
+            "item_id long, category string, hair string, eyes string, line_no long"),
+        "eval_sessions": spark.createDataFrame([("1", "1", "1,2,99")], "user_id string, session_id string, session_items string"),
+        "session_requests": spark.createDataFrame([(7, [1, 2])], "request_id long, item_ids array<long>"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert evaluate.next_item_recommender(spark, str(tmp_path)).filter("rank = 1").first().item_id == 99

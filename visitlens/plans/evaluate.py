@@ -217,9 +217,11 @@ def next_item_recommender(spark: SparkSession, data_dir: str, top_n: int = ATTRI
     """
     run = Run(spark, data_dir, "next_item_recommender")
     catalog = run.catalog
-    model = NX.fit_next_item(run.clean, catalog, _implicit_neighbors(run, HYBRID_K))
+    weights = run.save(SIM.user_item_weights(run.clean), "user_item_weights")
+    similarity = run.save(SIM.item_similarity(weights), "item_similarity")
+    model = NX.fit_next_item(run.clean, catalog, similarity)
     model = NX.NextItemModel(
-        run.save(model.transitions, "transitions"), model.neighbors, run.save(model.popular, "popular")
+        run.save(model.transitions, "transitions"), model.similarity, run.save(model.popular, "popular")
     )
     holdout = run.save(_holdout(run), "holdout")
     requests = run.save(EV.distinct_requests(holdout), "requests")
