@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from visitlens.llm import packing
 
-TEXTS = ["one two three", None, "", " ", "<|endoftext|> is text here", "é😀\r\n\t tabs", "it's  two   spaces\n\n", "a" * 5000, " " * 3000 + "x"]
+TEXTS = ["one two three", None, "", " ", "<|endoftext|> is text here", "é😀\r\n\t tabs", "it's  two   spaces\n\n", "a" * 5000, "b" + " " * 3000 + "x\n" * 2, "\n" * 2000]
 
 
 @pytest.fixture(scope="module")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
@@ -34,6 +35,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPECIAL = {"<|endoftext|>": 50256}
 #: The id that ends every document.
 END = 0
+#: White space too long for the splitting rule, which would need a stack as deep.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 
 #: Tokens of one sequence, and sequences of one window, in which the shares of all sources are met.
 SEQUENCE, WINDOW = 1024, 128
@@ -57,6 +60,17 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def encode(own: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of ``text``; names of special tokens stand for their ids."""
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        # White space is one unit, but its last character belongs to the word after it.
+        end = run.end() - (run.end() < len(text))
+        ids += own.encode(text[at:run.start()], allowed_special="all") + own._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + own.encode(text[at:], allowed_special="all")
+
+
 def encode_queues(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id``, ``source`` and ``text`` as ids, with each document's place in its task's queue of the source.
 
@@ -65,12 +79,12 @@ def encode_queues(docs: DataFrame, ranks: bytes) -> DataFrame:
     """
     known = [docs.schema["doc_id"], docs.schema["source"]]
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part, sent = encoding(ranks), TaskContext.get().partitionId(), {}
         for batch in batches:
             before, sizes, ids = [], [], []
             for source, text in zip(batch["source"].to_pylist(), batch["text"].to_pylist()):
-                codes = np.array([*own.encode(text or "", allowed_special="all"), END], dtype="<u2")
+                codes = np.array([*encode(own, text or ""), END], dtype="<u2")
                 before.append(sent.get(source, 0))
                 sent[source] = before[-1] + len(codes)
                 sizes.append(len(codes))
@@ -81,7 +95,7 @@ def encode_queues(docs: DataFrame, ranks: bytes) -> DataFrame:
                 ["doc_id", "source", "part", "before", "n", "ids"])
 
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in known)
-    return docs.mapInArrow(encode, f"{columns}, part int, before bigint, n bigint, ids binary")
+    return docs.mapInArrow(encode_texts, f"{columns}, part int, before bigint, n bigint, ids binary")
 
 
 class Rotation:
