@@ -232,7 +232,6 @@ def _score(phrases: DataFrame, words: DataFrame, totals: DataFrame, top: int) ->
     cuts = cuts.join(counts.select(F.col("words").alias("left"), F.col("n").alias("l")), "left")
     cuts = cuts.join(counts.select(F.col("words").alias("right"), F.col("n").alias("r")), "right")
 
-    wide = {name: F.col(name).cast("decimal(18, 0)") for name in "alrn"}
     score = F.expr("(1000BD * cast(a as decimal(17, 0)) * cast(n as decimal(17, 0))) div (cast(l as decimal(19, 0)) * cast(r as decimal(19, 0)))")
     scored = (
         cuts.join(texts, "words").join(totals, "lang")
