@@ -6,42 +6,42 @@ recommender uses is its vocabulary, the set of values seen in training.
 
 Scoring.  For a request (an ordered list of performers) and a candidate ``c``,
 ``score(c)`` is the number of pairs (request item ``s``, attribute ``a``) where
-``s[a]`` is in the vocabulary and equals one of ``c``'s values.  The score of
-``c`` therefore depends only on its *profile*, the set of its values in the
-vocabulary.  Profiles are few (bounded by the attribute combinations, not by
-the catalog), so requests are scored per profile and only the first few items
-of the best profiles are ever expanded:
-
-* positive profiles of a request come from joining its value counts with the
-  (broadcast) profile-value table;
-* profiles are ranked by ``(score desc, smallest value)``; groups are taken
-  until their available items cover ``top_n``;
-* each selected profile is expanded to ``top_n + (request items in it)``
-  items in catalog order, which is always enough after exclusions;
-* if positive profiles hold fewer than ``top_n`` items, zero-score candidates
-  come from the global zero-score order, of which the first
-  ``2*top_n + 2*|request items|`` always suffice (the positive profiles and
-  the request items can block no more).
-
-No step pairs requests with the whole catalog.
+``s[a]`` is in the vocabulary and equals one of ``c``'s values.
+
+The catalog is indexed by lists: one for every set of values that some
+performer has, holding the performers with all of them in their order among
+equal scores.  A performer stands in the lists of all its values, their pairs and
+so on.  A request gives each list a score, the sum of its counts of the list's
+values, which no performer in the list falls short of.  So
+
+* once a list is long enough to fill the recommendations, even if the request's
+  own items come first in it, no list with a lower score can add anything: its
+  score is the request's threshold, and only lists that reach it are opened;
+* sets of values grow value by value, from the request's most frequent ones on,
+  and only while a larger set can still reach the threshold;
+* of an open list only the first ``top_n`` items plus the number of the request's
+  own are read;
+* a request that no list can fill gets the first items of the whole catalog
+  behind them, with score 0.
+
+No step pairs requests with the catalog or with all value combinations in it.
 """
 
 from __future__ import annotations
 
+import uuid
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.operators.analytics import chunked_row_number, global_row_number
-from visitlens.operators.profile_ranking import ProfileTable, ship_by_value
-from visitlens.session import shared_dir
+from visitlens.session import materialize, new_run_dir
 from visitlens.sources.tables import ATTRIBUTES
 
 DEFAULT_TOP_N = 5
-# Catalog rows (by line number) numbered together in one task when ranking within a profile or value.
+# Catalog rows numbered together in one task when ranking within a list.
 CATALOG_CHUNK = 65_536
-# Profile lists up to this length are attached to each request as a constant; longer ones are joined.
-INLINE_PROFILES = 20_000
 # Separates attribute name and value in keyed tokens; attribute names never contain it.
 _KEY_SEP = "\u0001"
 
@@ -96,216 +96,109 @@ def request_items(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(df: DataFrame, order_col: str, name: str) -> DataFrame:
-    """Number the rows of a small table (a vocabulary, a profile list) from 1 in ``order_col`` order."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(order_col)).cast("int"))
-
-
 class AttributeIndex:
-    """Catalog items grouped by profile, for one vocabulary.
-
-    Tokens and profiles are numbered (token numbers follow the tokens' code
-    point order, so the smallest value of a profile is its smallest number);
-    the per-request work then moves integers only.  The vocabulary and the
-    profile list are bounded by the attribute values, not by the catalog, and
-    are numbered with a single-partition window.  ``keyed`` makes a value match
-    only within its own attribute, and drops the smallest-value tie-break
-    (ties then go by catalog order alone).
+    """The catalog's lists of performers by value set, for one vocabulary.
+
+    Tokens (values) are numbered in code point order, so that the smallest value
+    of a performer is its smallest number, and the per-request work moves integers
+    only.  ``keyed`` makes a value match only within its own attribute, and drops the
+    smallest-value tie-break (ties then go by catalog order alone).
     """
 
     def __init__(self, catalog: DataFrame, vocab: DataFrame, keyed: bool = False):
-        shared_dir(catalog.sparkSession)
-        self.keyed = keyed
-        # The index tables are catalog-sized; they are checkpointed so that each is computed once
-        # and later joins read files instead of re-deriving the catalog.
-        self.catalog_ids = catalog.select("item_id").checkpoint()
-        tokens = _numbered(vocab, "token", "token_id").checkpoint()
+        # Every table is written once: later joins read files, whose size tells Spark whether a broadcast pays.
+        self.folder = new_run_dir(catalog.sparkSession, "attribute-index")
+        self.catalog_ids = catalog.select("item_id")
+        # A vocabulary is bounded by the attribute values, so one task numbers it.
+        tokens = vocab.withColumn("token_id", F.row_number().over(Window.orderBy("token")).cast("int"))
         rows = _tokens(_attribute_rows(catalog, ["item_id", "line_no"]), keyed)
         # (item, attribute, token): one row per attribute whose value is in the vocabulary.
-        self.item_tokens = rows.join(tokens, "token").select("item_id", "attribute", "token_id").checkpoint()
-        items = self.item_tokens.groupBy("item_id").agg(F.array_sort(F.collect_set("token_id")).alias("profile"))
-        profiles = _numbered(items.select("profile").distinct(), "profile", "profile_id")
-        tie = F.lit(0) if keyed else F.array_min("profile")
-        profiles = profiles.withColumn("minval", tie.cast("int")).checkpoint()
-        # Candidate items: those with at least one token in the vocabulary.
-        self.items = (
-            items.join(profiles, "profile")
-            .join(catalog.select("item_id", "line_no"), "item_id")
-            .select("item_id", "line_no", "profile_id", "minval")
-            .checkpoint()
-        )
-        self.profile_items = chunked_row_number(
-            self.items, ["profile_id"], "line_no", CATALOG_CHUNK, "prank"
-        ).checkpoint()
-        sizes = self.items.groupBy("profile_id").agg(F.count(F.lit(1)).alias("size"))
-        self.profiles = sizes.join(profiles.select("profile_id", "minval"), "profile_id")
-        self.profile_tokens = profiles.select("profile_id", F.explode("profile").alias("token_id"))
-        # Global zero-score order: smallest value, then catalog order.
-        chunked = self.items.withColumn("_chunk", F.floor(F.col("line_no") / F.lit(CATALOG_CHUNK)))
-        self.zero_order = (
-            global_row_number(chunked, ["minval", "_chunk"], ["line_no"], name="zrank").drop("_chunk").checkpoint()
-        )
-
-    def recommend(self, requests: DataFrame, catalog: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+        self.item_tokens = self._keep(rows.join(tokens, "token").select("item_id", "line_no", "attribute", "token_id"), "item_tokens")
+        items = self.item_tokens.groupBy("item_id", "line_no").agg(F.array_sort(F.collect_set("token_id")).alias("values"))
+        smallest = F.lit(0) if keyed else F.array_min("values")
+        chunked = items.withColumn("_min", smallest).withColumn("_chunk", F.floor(F.col("line_no") / F.lit(CATALOG_CHUNK)))
+        # ``place`` is the order among equal scores: smallest value, then catalog order.
+        ordered = global_row_number(chunked, ["_min", "_chunk"], ["line_no"], name="place")
+        self.ordered = self._keep(ordered.select("item_id", "values", "place"), "ordered")
+        sets = [
+            F.when(F.size("values") > places[-1], F.array(*[F.get("values", F.lit(i)) for i in places]))
+            for size in range(1, len(ATTRIBUTES) + 1) for places in combinations(range(len(ATTRIBUTES)), size)
+        ]
+        listed = self.ordered.select("item_id", "place", F.explode(F.array_compact(F.array(*sets))).alias("values"))
+        self.lists = self._keep(chunked_row_number(listed, ["values"], "place", CATALOG_CHUNK, "nth"), "lists")
+        self.sizes = self._keep(self.lists.groupBy("values").agg(F.max("nth").alias("size")), "sizes")
+
+    def _keep(self, df: DataFrame, table: str) -> DataFrame:
+        return materialize(df.sparkSession, df, f"{self.folder}/{table}")
+
+    def recommend(self, requests: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
         """Top ``top_n`` unvisited candidates per request: ``request_id, rank, item_id, score``.
 
         ``requests`` holds ``request_id`` and ``item_ids array<bigint>``.
-        Requests without a known item give no rows.  When the profile list is
-        small enough (checked) it is attached to every request as a constant
-        and each request ranks its profiles in place; otherwise the profiles
-        are joined to the requests and ranked with windows.
+        Requests without a known item give no rows.
         """
-        rows = self.profiles.join(
-            self.profile_tokens.groupBy("profile_id").agg(F.collect_list("token_id").alias("tokens")), "profile_id"
-        ).limit(INLINE_PROFILES + 1).collect()
-        if len(rows) <= INLINE_PROFILES:
-            return self._recommend_inline(requests, catalog, top_n, rows)
-        return self._recommend_joined(requests, catalog, top_n)
-
-    def _finish(self, expanded: DataFrame, zero: DataFrame, top_n: int) -> DataFrame:
-        order = Window.partitionBy("request_id").orderBy(F.col("score").desc(), "minval", "line_no")
+        known = request_items(requests, self.catalog_ids).groupBy("request_id", "item_id").agg(F.count(F.lit(1)).alias("times"))
+        batch = uuid.uuid4().hex
+        known = self._keep(known, f"known-{batch}")
+        lists = self._keep(self._open_lists(known, top_n), f"open-{batch}")
+        found = (
+            lists.filter("size > 0")
+            .select("request_id", "values", "score", F.explode(F.sequence(F.lit(1).cast("bigint"), F.least("size", "need"))).alias("nth"))
+            .join(self.lists, ["values", "nth"])
+            .select("request_id", "item_id", "place", "score")
+        )
+        # Without a long list, all items with a positive score are in ``found``; so many places leave enough others.
+        behind = (
+            lists.filter("threshold is null").groupBy("request_id")
+            .agg((F.max("need") + F.sum(F.when(F.size("values") == 1, F.col("size")).otherwise(0))).alias("most"))
+            .select("request_id", F.explode(F.sequence(F.lit(1).cast("bigint"), "most")).alias("place"))
+            .join(self.ordered.select("place", "item_id"), "place")
+            .select("request_id", "item_id", "place", F.lit(0).cast("bigint").alias("score"))
+        )
+        order = Window.partitionBy("request_id").orderBy(F.col("score").desc(), "place")
         return (
-            expanded.unionByName(zero)
-            .withColumn("rank", F.row_number().over(order))
+            found.unionByName(behind)
+            .groupBy("request_id", "item_id", "place").agg(F.max("score").alias("score"))
+            .join(known.select("request_id", "item_id"), ["request_id", "item_id"], "left_anti")
+            .withColumn("rank", F.row_number().over(order).cast("int"))
             .filter(F.col("rank") <= top_n)
-            .select("request_id", F.col("rank").cast("int").alias("rank"), "item_id",
-                    F.col("score").cast("bigint").alias("score"))
+            .select("request_id", "rank", "item_id", "score")
         )
 
-    def _recommend_inline(self, requests: DataFrame, catalog: DataFrame, top_n: int, rows: list) -> DataFrame:
-        """Each request ranks the whole (bounded, checked) profile list in a vectorized pass.
+    def _open_lists(self, known: DataFrame, top_n: int) -> DataFrame:
+        """The lists that can add to a request's recommendations, with their scores and the items to read.
 
-        Per request only its token counts and the number of its own items in
-        each profile travel, as short arrays; the profile list itself is a
-        constant of the task.  :func:`rank_profiles` scores all profiles of a
-        batch of requests at once with NumPy and keeps the profile groups
-        that cover ``top_n`` available items.
+        Every request has a row with an empty set, so that one without any value in the vocabulary is served too.
         """
-        known = request_items(requests, self.catalog_ids)
-        visited = known.select("request_id", "item_id").distinct()
-        per_item = known.groupBy("request_id", "item_id").agg(F.count(F.lit(1)).alias("times"))
-        token_counts = (
-            per_item.join(self.item_tokens, "item_id")
-            .groupBy("request_id", "token_id").agg(F.sum("times").alias("m"))
-            .groupBy("request_id")
-            .agg(F.collect_list("token_id").alias("tokens"), F.collect_list("m").alias("counts"))
-        )
-        blocked = (
-            visited.join(self.items.select("item_id", "profile_id"), "item_id")
-            .groupBy("request_id", "profile_id").agg(F.count(F.lit(1)).alias("b"))
-            .groupBy("request_id")
-            .agg(F.collect_list("profile_id").alias("blocked_ids"), F.collect_list("b").alias("blocked_counts"))
-        )
-        per_request = (
-            visited.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_visited"))
-            .join(token_counts, "request_id", "left")
-            .join(blocked, "request_id", "left")
-        )
-        profiles = ProfileTable.from_rows(rows)
-        ship_by_value()
-        key_type = requests.schema["request_id"].dataType.simpleString()
-        out_schema = (
-            f"request_id {key_type}, n_visited bigint, taken_ids array<int>, taken_scores array<bigint>, "
-            "pos_avail bigint, pos_ids array<int>"
-        )
-        ranked = per_request.mapInPandas(lambda batches: profiles.rank(batches, top_n), out_schema)
-        taken = ranked.select(
-            "request_id", F.explode(F.arrays_zip("taken_ids", "taken_scores")).alias("t")
-        ).select("request_id", F.col("t.taken_ids").alias("profile_id"), F.col("t.taken_scores").alias("score"))
-        expanded = (
-            taken.join(self.profiles, "profile_id")
-            .join(
-                per_request.select("request_id", F.explode_outer(F.arrays_zip("blocked_ids", "blocked_counts"))
-                                   .alias("b"))
-                .select("request_id", F.col("b.blocked_ids").alias("profile_id"),
-                        F.col("b.blocked_counts").alias("n_blocked")),
-                ["request_id", "profile_id"], "left",
-            )
-            .select(
-                "request_id", "profile_id", "score",
-                F.explode(F.sequence(
-                    F.lit(1), F.least(F.col("size"), F.coalesce("n_blocked", F.lit(0)) + top_n)
-                )).alias("prank"),
+        need = known.groupBy("request_id").agg((F.count(F.lit(1)) + top_n).alias("need"))
+        counts = (
+            known.join(self.item_tokens, "item_id").groupBy("request_id", "token_id").agg(F.sum("times").alias("n"))
+            .groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("n", "token_id")), asc=False).alias("counts"))
+        )
+        request = Window.partitionBy("request_id")
+        enough = F.max(F.when(F.col("size") >= F.col("need"), F.col("score"))).over(request)
+        start = need.join(counts, "request_id", "left").select(
+            "request_id", "need", "counts", F.array().cast("array<int>").alias("values"), F.lit(0).cast("bigint").alias("score"),
+            F.lit(0).cast("bigint").alias("size"), F.lit(0).alias("after"), F.lit(None).cast("bigint").alias("threshold"))
+        level, levels = start, [start]
+        for left in reversed(range(len(ATTRIBUTES))):
+            # ``counts`` descend, so a set grows by values that count no more than its last one.
+            following = F.posexplode(F.expr("slice(counts, after + 1, size(counts))")).alias("step", "next")
+            grown = (
+                level.filter(F.col("counts").isNotNull()).select("*", following)
+                .withColumn("best", F.col("score") + F.col("next.n") * (left + 1))
+                .filter(F.col("threshold").isNull() | (F.col("best") >= F.col("threshold")))
+                .select("request_id", "need", "counts", "threshold", (F.col("after") + F.col("step") + 1).alias("after"),
+                        (F.col("score") + F.col("next.n")).alias("score"),
+                        F.array_sort(F.array_append("values", F.col("next.token_id"))).alias("values"))
             )
-            .join(self.profile_items.select("profile_id", "prank", "item_id", "minval", "line_no"),
-                  ["profile_id", "prank"])
-            .join(visited, ["request_id", "item_id"], "left_anti")
-            .select("request_id", "item_id", "score", "minval", "line_no")
-        )
-        zero = (
-            ranked.filter(F.col("pos_avail") < top_n)
-            .select("request_id", "pos_ids",
-                    F.explode(F.sequence(F.lit(1), 2 * F.col("n_visited") + 2 * top_n)).alias("zrank"))
-            .join(self.zero_order, "zrank")
-            .filter(~F.array_contains("pos_ids", F.col("profile_id")))
-            .join(visited, ["request_id", "item_id"], "left_anti")
-            .select("request_id", "item_id", F.lit(0).cast("bigint").alias("score"), "minval", "line_no")
-        )
-        return self._finish(expanded, zero, top_n)
-
-    def _recommend_joined(self, requests: DataFrame, catalog: DataFrame, top_n: int) -> DataFrame:
-        """Profiles joined to requests and ranked with windows (for very large profile lists)."""
-        known = request_items(requests, self.catalog_ids)
-        visited = known.select("request_id", "item_id").distinct()
-        n_visited = visited.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_visited"))
-
-        # m(r, token): how many (request item, attribute) pairs carry the token.
-        per_item = known.groupBy("request_id", "item_id").agg(F.count(F.lit(1)).alias("times"))
-        token_counts = (
-            per_item.join(self.item_tokens, "item_id")
-            .groupBy("request_id", "token_id")
-            .agg(F.sum("times").alias("m"))
-        )
-        scores = (
-            token_counts.join(self.profile_tokens, "token_id")
-            .groupBy("request_id", "profile_id")
-            .agg(F.sum("m").alias("score"))
-        )
-        blocked = (
-            visited.join(self.items.select("item_id", "profile_id"), "item_id")
-            .groupBy("request_id", "profile_id")
-            .agg(F.count(F.lit(1)).alias("n_blocked"))
-        )
-        positive = (
-            scores.join(self.profiles, "profile_id")
-            .join(blocked, ["request_id", "profile_id"], "left")
-            .withColumn("n_blocked", F.coalesce("n_blocked", F.lit(0)))
-            .withColumn("avail", F.col("size") - F.col("n_blocked"))
-        )
-        # Keep profile groups (equal score and smallest value) until they cover top_n items.
-        by_rank = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("minval"))
-        group = Window.partitionBy("request_id", "score", "minval")
-        request_all = Window.partitionBy("request_id")
-        positive = (
-            positive.withColumn("covered_through", F.sum("avail").over(by_rank))
-            .withColumn("covered_before", F.col("covered_through") - F.sum("avail").over(group))
-            .withColumn("total_avail", F.sum("avail").over(request_all))
-            .filter(F.col("covered_before") < top_n)
-        )
-        expanded = (
-            positive.select(
-                "request_id", "profile_id", "score",
-                F.explode(F.sequence(F.lit(1), F.least(F.col("size"), F.col("n_blocked") + top_n))).alias("prank"),
-            )
-            .join(self.profile_items, ["profile_id", "prank"])
-            .join(visited, ["request_id", "item_id"], "left_anti")
-            .select("request_id", "item_id", "score", "minval", "line_no")
-        )
-
-        # Zero-score fill for requests whose positive profiles hold fewer than top_n items.
-        pos_avail = positive.groupBy("request_id").agg(F.max("total_avail").alias("pos_avail"))
-        need_zero = (
-            n_visited.join(pos_avail, "request_id", "left")
-            .filter(F.coalesce("pos_avail", F.lit(0)) < top_n)
-            .select("request_id", F.explode(F.sequence(F.lit(1), 2 * F.col("n_visited") + 2 * top_n)).alias("zrank"))
-        )
-        zero = (
-            need_zero.join(self.zero_order, "zrank")
-            .join(scores.select("request_id", "profile_id"), ["request_id", "profile_id"], "left_anti")
-            .join(visited, ["request_id", "item_id"], "left_anti")
-            .select("request_id", "item_id", F.lit(0).cast("bigint").alias("score"), "minval", "line_no")
-        )
-        return self._finish(expanded, zero, top_n)
+            level = grown.join(self.sizes, "values").withColumn("threshold", F.greatest("threshold", enough))
+            levels.append(level)
+        columns = ["request_id", "need", "values", "score", "size"]
+        every = levels[0].select(*columns)
+        for level in levels[1:]:
+            every = every.unionByName(level.select(*columns))
+        return every.withColumn("threshold", enough).filter(F.col("threshold").isNull() | (F.col("score") >= F.col("threshold")))
 
 
 def recommend_by_attributes(requests: DataFrame, catalog: DataFrame, attribute_model: DataFrame,
@@ -318,7 +211,7 @@ def recommend_by_attributes(requests: DataFrame, catalog: DataFrame, attribute_m
     matches only within its attribute and ties go by catalog order.
     """
     index = AttributeIndex(catalog, vocabulary(attribute_model, keyed), keyed)
-    return index.recommend(requests, catalog, top_n)
+    return index.recommend(requests, top_n)
 
 
 def similar_by_attributes_per_item(catalog: DataFrame, attribute_model: DataFrame,
