@@ -140,7 +140,8 @@ class AttributeIndex:
         known = request_items(requests, self.catalog_ids).groupBy("request_id", "item_id").agg(F.count(F.lit(1)).alias("times"))
         batch = uuid.uuid4().hex
         known = self._keep(known, f"known-{batch}")
-        lists = self._keep(self._open_lists(known, top_n), f"open-{batch}")
+        asked = self._keep(self._value_counts(known, top_n), f"asked-{batch}")
+        lists = self._keep(self._open_lists(asked), f"open-{batch}")
         found = (
             lists.filter("size > 0")
             .select("request_id", "values", "score", F.explode(F.sequence(F.lit(1).cast("bigint"), F.least("size", "need"))).alias("nth"))
@@ -165,19 +166,23 @@ class AttributeIndex:
             .select("request_id", "rank", "item_id", "score")
         )
 
-    def _open_lists(self, known: DataFrame, top_n: int) -> DataFrame:
-        """The lists that can add to a request's recommendations, with their scores and the items to read.
-
-        Every request has a row with an empty set, so that one without any value in the vocabulary is served too.
-        """
+    def _value_counts(self, known: DataFrame, top_n: int) -> DataFrame:
+        """Per request its values with their counts, most frequent first, and the items that fill its recommendations."""
         need = known.groupBy("request_id").agg((F.count(F.lit(1)) + top_n).alias("need"))
         counts = (
             known.join(self.item_tokens, "item_id").groupBy("request_id", "token_id").agg(F.sum("times").alias("n"))
             .groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("n", "token_id")), asc=False).alias("counts"))
         )
+        return need.join(counts, "request_id", "left")
+
+    def _open_lists(self, asked: DataFrame) -> DataFrame:
+        """The lists that can add to a request's recommendations, with their scores and the items to read.
+
+        Every request has a row with an empty set, so that one without any value in the vocabulary is served too.
+        """
         request = Window.partitionBy("request_id")
         enough = F.max(F.when(F.col("size") >= F.col("need"), F.col("score"))).over(request)
-        start = need.join(counts, "request_id", "left").select(
+        start = asked.select(
             "request_id", "need", "counts", F.array().cast("array<int>").alias("values"), F.lit(0).cast("bigint").alias("score"),
             F.lit(0).cast("bigint").alias("size"), F.lit(0).alias("after"), F.lit(None).cast("bigint").alias("threshold"))
         level, levels = start, [start]
