@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitlens.operators.nearest import RANK_DECIMALS, nearest_similarities
+
 DEFAULT_K = 10
 # Viewers with more weighted items than this are split into chunks of this size for the self-join.
 CHUNK_ITEMS = 256
-# Similarities equal after rounding to this many decimals rank as ties.
-RANK_DECIMALS = 9
 
 
 def user_item_weights(clean: DataFrame) -> DataFrame:
@@ -163,4 +163,4 @@ def approx_item_neighbors(clean: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     those of :func:`item_neighbors`.
     """
     weights = session_item_weights(clean)
-    return item_neighbors(item_similarity(weights), trained_items(weights), k)
+    return item_neighbors(nearest_similarities(weights, k), trained_items(weights), k)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from visitlens.operators import attributes as AT
 from visitlens.operators import similarity as SIM
+from visitlens.operators.nearest import nearest_similarities
 from visitlens.plans.inputs import Inputs, Run
 from visitlens.sources.tables import ATTRIBUTES
 from visitlens.streaming.incremental_similarity import IncrementalSimilarity
@@ -65,7 +66,8 @@ def fit_similarity(clean: DataFrame, catalog: DataFrame, k: int = SIM.DEFAULT_K,
 
 
 def neighbors_from_weights(weights: DataFrame, k: int = SIM.DEFAULT_K) -> DataFrame:
-    return SIM.item_neighbors(SIM.item_similarity(weights), SIM.trained_items(weights), k)
+    """The ``k`` nearest items of every item, without a table of all similar pairs."""
+    return SIM.item_neighbors(nearest_similarities(weights, k), SIM.trained_items(weights), k)
 
 
 # Jobs -----------------------------------------------------------------------------------------
