@@ -49,7 +49,11 @@ def session_length_histogram(clean: DataFrame, bins: int = HISTOGRAM_BINS) -> Da
     first counted per distinct length, a table bounded by the longest session,
     so the range and binning never touch per-session rows.
     """
-    by_length = session_lengths(clean).groupBy("n_events").agg(F.count(F.lit(1)).alias("n"))
+    return length_histogram(session_lengths(clean).groupBy("n_events").agg(F.count(F.lit(1)).alias("n")), bins)
+
+
+def length_histogram(by_length: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """The histogram of ``n`` sessions for each length ``n_events``."""
     everything = Window.partitionBy()
     ranged = by_length.withColumn("lo", F.min("n_events").over(everything)).withColumn(
         "hi", F.max("n_events").over(everything)
@@ -85,9 +89,13 @@ def session_length_histogram(clean: DataFrame, bins: int = HISTOGRAM_BINS) -> Da
 
 def exit_categories(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Cleaned sessions ending on each non-null category (a count, not a rate)."""
+    return exits_per_category(session_exits_by_item(clean), catalog)
+
+
+def exits_per_category(exits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``n`` exits of each ``exit_item_id``, added up by category."""
     per_item = (
-        session_exits_by_item(clean)
-        .join(catalog.select(F.col("item_id").alias("exit_item_id"), "category"), "exit_item_id")
+        exits.join(catalog.select(F.col("item_id").alias("exit_item_id"), "category"), "exit_item_id")
         .filter(F.col("category").isNotNull())
     )
     return per_item.groupBy("category").agg(F.sum("n").cast("bigint").alias("n_exits"))
@@ -122,14 +130,23 @@ def exit_categories_by_country(clean: DataFrame, catalog: DataFrame, viewers: Da
 
 def user_visit_counts(clean: DataFrame, viewers: DataFrame) -> DataFrame:
     """Kept visits per known viewer with a country: ``user_id, country, n_visits``."""
-    per_user = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_visits"))
+    return visits_with_country(clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_visits")), viewers)
+
+
+def visits_with_country(per_user: DataFrame, viewers: DataFrame) -> DataFrame:
+    """``n_visits`` of each ``user_id`` that is known and has a country."""
     known = viewers.filter(F.col("country").isNotNull()).select("user_id", "country")
     return per_user.join(known, "user_id").select("user_id", "country", "n_visits")
 
 
 def country_avg_visits(clean: DataFrame, viewers: DataFrame) -> DataFrame:
     """Active viewers and their mean kept visits, per country as stored."""
-    return user_visit_counts(clean, viewers).groupBy("country").agg(
+    return mean_per_country(user_visit_counts(clean, viewers))
+
+
+def mean_per_country(counts: DataFrame) -> DataFrame:
+    """Viewers and their mean ``n_visits`` per country."""
+    return counts.groupBy("country").agg(
         F.count(F.lit(1)).alias("n_users"), F.avg("n_visits").alias("avg_visits")
     )
 
@@ -141,7 +158,11 @@ def top_country(clean: DataFrame, viewers: DataFrame) -> DataFrame:
 
 def item_visit_counts(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Kept visits of every visited catalog item with a non-null category."""
-    per_item = clean.groupBy("item_id").agg(F.count(F.lit(1)).alias("visit_count"))
+    return visits_with_category(clean.groupBy("item_id").agg(F.count(F.lit(1)).alias("visit_count")), catalog)
+
+
+def visits_with_category(per_item: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``visit_count`` of each ``item_id`` that has a category."""
     return (
         per_item.join(catalog.select("item_id", "category"), "item_id")
         .filter(F.col("category").isNotNull())
@@ -195,21 +216,29 @@ def chunked_row_number(df: DataFrame, partition_cols: list[str], order_col: str,
 
 def item_visits_by_category(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Visited items under their category, ranked by category, visits, then id (all ascending)."""
-    counts = item_visit_counts(clean, catalog)
+    return ranked_item_visits(item_visit_counts(clean, catalog))
+
+
+def ranked_item_visits(counts: DataFrame) -> DataFrame:
+    """``visit_count`` per ``category`` and ``item_id``, numbered in ascending order."""
     ranked = global_row_number(counts, ["category", "visit_count"], ["item_id"])
     return ranked.select("category", "item_id", "visit_count", F.col("rank").cast("int").alias("rank"))
 
 
 def top_item_per_category(clean: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Most-visited item per category; ties go to the smallest id.
+    """Most-visited item per category; ties go to the smallest id."""
+    return most_visited(item_visit_counts(clean, catalog))
+
+
+def most_visited(counts: DataFrame) -> DataFrame:
+    """The item with the largest ``visit_count`` per ``category``.
 
     An aggregation (not a window), so a category holding most of the catalog
     is combined map-side instead of sorted in one task.
     """
     best = F.min(F.struct((-F.col("visit_count")).alias("neg"), F.col("item_id"))).alias("best")
     return (
-        item_visit_counts(clean, catalog)
-        .groupBy("category")
+        counts.groupBy("category")
         .agg(best)
         .select("category", F.col("best.item_id").alias("item_id"), (-F.col("best.neg")).alias("visit_count"))
     )
@@ -269,3 +298,24 @@ def viewer_retention(clean: DataFrame) -> DataFrame:
     )
     cohort = F.first("n_viewers").over(Window.partitionBy("cohort_week").orderBy("week_no"))
     return counts.withColumn("share", F.col("n_viewers") / cohort)
+
+
+def session_facts(clean: DataFrame) -> DataFrame:
+    """Everything that the session report counts, from one row per session: ``kind, key, n, n_visits``.
+
+    ``kind`` names what ``key`` is: a session's length (``n_events``), its number
+    (``session_id``), its last item (``exit_item_id``), its viewer (``user_id``) or a visited
+    item (``item_id``).  ``n`` counts sessions, for ``item_id`` visits, and
+    ``n_visits`` the kept visits in them.
+    """
+    sessions = clean.groupBy(*SESSION_KEY).agg(
+        F.count(F.lit(1)).alias("n_events"), F.max_by("item_id", "position").alias("exit_item_id"))
+    kinds = ["n_events", "session_id", "exit_item_id", "user_id"]
+    facts = (
+        sessions.withColumn("visits", F.col("n_events")).groupingSets([[kind] for kind in kinds], *kinds)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("visits").alias("n_visits"))
+        .select(F.coalesce(*[F.when(F.col(kind).isNotNull(), F.lit(kind)) for kind in kinds]).alias("kind"),
+                F.coalesce(*kinds).alias("key"), "n", "n_visits")
+    )
+    visits = clean.groupBy(F.col("item_id").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    return facts.unionByName(visits.select(F.lit("item_id").alias("kind"), "key", "n", F.col("n").alias("n_visits")))

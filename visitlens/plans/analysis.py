@@ -8,6 +8,9 @@ and the most-visited performer per category, plus per-viewer and per-day views.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,40 +134,47 @@ def approx_session_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def report_row(spark: SparkSession, clean: DataFrame, catalog: DataFrame, viewers: DataFrame,
-               run: Run | None = None) -> DataFrame:
+def report_row(clean: DataFrame, catalog: DataFrame, viewers: DataFrame,
+               save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The six statistics of the analysis step as one row.
 
-    ``clean`` should be a written table: every statistic reads it once.  When
-    ``run`` is given, the histogram, item visits and top items are written as
-    side tables of the run.
+    One pass over the cleaned sessions counts everything (see
+    :func:`visitlens.operators.analytics.session_facts`); the statistics come from the
+    saved counts.  ``save`` gets a table and its name and returns the saved table: the
+    counts, the histogram, item visits and top items.
     """
-    counts = A.session_count(clean).first()
-    avg = A.avg_session_length(clean).first()
-    hist = A.session_length_histogram(clean)
-    items = A.item_visits_by_category(clean, catalog)
-    tops = A.top_item_per_category(clean, catalog)
-    if run is not None:
-        hist = run.save(hist, "session_length_histogram")
-        run.save(items, "item_visits_by_category")
-        run.save(tops, "top_item_per_category")
-    bins = [r.n_sessions for r in hist.orderBy("bin").collect()]
-    top_exit = A.top_exit_category(clean, catalog).first()
-    top_ctry = A.top_country(clean, viewers).first()
-    row = (
-        counts.n_sessions, counts.n_session_ordinals, avg.avg_length, bins,
-        top_exit.category if top_exit else None, top_exit.n_exits if top_exit else None,
-        top_ctry.country if top_ctry else None, top_ctry.avg_visits if top_ctry else None,
-    )
-    schema = (
-        "n_sessions bigint, n_session_ordinals bigint, avg_length double, histogram array<bigint>, "
-        "top_exit_category string, top_exit_count bigint, top_country string, top_country_avg_visits double"
-    )
-    return spark.createDataFrame([row], schema)
+    facts = save(A.session_facts(clean), "session_facts")
+
+    def counted(kind: str, *names: str) -> DataFrame:
+        return facts.filter(F.col("kind") == kind).select(F.col("key").alias(kind), *[F.col(n).alias(a) for n, a in zip(("n", "n_visits"), names)])
+
+    by_length = counted("n_events", "n")
+    histogram = save(A.length_histogram(by_length), "session_length_histogram")
+    items = A.visits_with_category(counted("item_id", "visit_count"), catalog)
+    save(A.ranked_item_visits(items), "item_visits_by_category")
+    save(A.most_visited(items), "top_item_per_category")
+    exits = A.exits_per_category(counted("exit_item_id", "n"), catalog)
+    countries = A.mean_per_country(A.visits_with_country(counted("user_id", "n", "n_visits"), viewers))
+
+    def top(df: DataFrame, metric: str, key: str, name: str, value: str) -> DataFrame:
+        best = F.min(F.struct((-F.col(metric)).alias("neg"), F.col(key).alias("key"))).alias("best")
+        return df.agg(best).select(F.col("best.key").alias(name), (-F.col("best.neg")).alias(value))
+
+    rows = [
+        by_length.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_sessions")),
+        counted("session_id").agg(F.count(F.lit(1)).alias("n_session_ordinals")),
+        by_length.agg((F.sum(F.col("n") * F.col("n_events")) / F.sum("n")).alias("avg_length")),
+        histogram.agg(F.array_sort(F.collect_list(F.struct("bin", "n_sessions"))).alias("bins")).select(
+            F.col("bins.n_sessions").alias("histogram")),
+        top(exits, "n_exits", "category", "top_exit_category", "top_exit_count"),
+        top(countries, "avg_visits", "country", "top_country", "top_country_avg_visits"),
+    ]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    return every.agg(*[F.first(name, ignorenulls=True).alias(name) for name in every.columns])
 
 
 def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis job: clean sessions once, write them, and report the six statistics."""
     run = Run(spark, data_dir, "session_report")
     clean = run.clean
-    return report_row(spark, clean, run.catalog, run.inputs.viewers, run)
+    return report_row(clean, run.catalog, run.inputs.viewers, run.save)

@@ -93,7 +93,7 @@ def session_hits_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 def _evaluate_file(spark: SparkSession, data_dir: str, job: str, models: tuple[str, ...]) -> DataFrame:
     """Analyze, train each model with all its tables and score it on the evaluation file; one row per model."""
     run = Run(spark, data_dir, job)
-    run.save(report_row(spark, run.clean, run.catalog, run.inputs.viewers, run), "session_report")
+    run.save(report_row(run.clean, run.catalog, run.inputs.viewers, run.save), "session_report")
     holdout = run.save(_holdout(run, record=True), "holdout")
     requests = run.save(EV.distinct_requests(holdout), "requests")
     rates = []

@@ -119,7 +119,7 @@ def analyze_train_recommend(spark: SparkSession, data_dir: str, top_n: int = 5)
     viewers = run.save(load_viewers(run.inputs.viewers), "viewers")
     run.save(quarantined_visits(run.inputs.visits), "quarantine")
     clean = run.clean
-    run.save(report_row(spark, clean, catalog, viewers, run), "session_report")
+    run.save(report_row(clean, catalog, viewers, run.save), "session_report")
     model = fit_similarity(clean, catalog, k=top_n, run=run)
     recs = NB.recommend_hybrid(_requests(run), catalog, model.neighbors, top_n)
     return run.save(recs, "recommendations")

@@ -118,7 +118,7 @@ class SessionStream:
         self.log.write(with_tombstones(visits, touched), ITEM_VISITS, batch_id, attempt)
         self.log.commit(batch_id, attempt)
         if self.report:
-            row = report_row(self.spark, self.sessions(), self.catalog, self.viewers)
+            row = report_row(self.sessions(), self.catalog, self.viewers, lambda table, _: table)
             row.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(
                 f"{self.state_dir}/{REPORTS}/batch_id={batch_id}/attempt={attempt}"
             )
