@@ -61,3 +61,18 @@ def test_exported_sessions_read_back(spark, data_root):
     got = rows_of_spark(back)
     want = rows_of_spark(sequences.select("item_ids", F.col("target_item_id").alias("last")))
     assert got == want, diff(got, want)
+
+
+def test_large_csv_files_are_split_and_line_breaks_kept(spark, tmp_path):
+    plain, broken = tmp_path / "visits.csv", tmp_path / "broken.csv"
+    plain.write_text("user_id,item_id,timestamp,referrer\n" + "".join(f'{i},{i % 7},{i},"a ""b"", c"\n' for i in range(5000)))
+    broken.write_text('user_id,item_id,timestamp,referrer\n1,2,3,"a\n""b"""\n4,5,6,\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_csv_table(spark, str(plain), "visits")
+        assert rows.rdd.getNumPartitions() > 3
+        assert rows.count() == 5000 and rows.filter("referrer = 'a \"b\", c'").count() == 5000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.referrer for r in read_csv_table(spark, str(broken), "visits").orderBy("user_id").collect()] == ['a\n"b"', None]

@@ -62,18 +62,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_csv_table(spark, f"{path}.csv", name)
 
 
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some value in the CSV files at ``path`` may hold a line break.
+
+    The line on which such a value starts has an odd number of quotation marks.
+    """
+    marks = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).filter(marks % 2 == 1).isEmpty()
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headered CSV file or folder holding one of the input tables.
 
     Columns are found by name, in any order.  Empty fields are null; other text
-    is kept exactly, line breaks included.  Absent columns are null, except that
+    is kept exactly, line breaks included.  Files without line breaks inside values
+    are split between many tasks; others are read by one task each.  Absent columns are null, except that
     ``item_id`` orders a catalog without line numbers, and that visits without
     event ids are told apart by viewer, performer and time.
     """
     rows = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", has_broken_lines(spark, path))
         .option("mode", "FAILFAST")
         .csv(path)
     )
