@@ -47,8 +47,9 @@ def corpus():
     return rows + [("en", "in the city of new york")] * 30 + [("en", "go go go go go go")] * 9 + [("de", None), ("de", ""), (None, "...")]
 
 
-@pytest.mark.parametrize("group_rows", [phrases.GROUP_ROWS, 40])
-def test_equals_a_plain_count(spark, group_rows):
+@pytest.mark.parametrize("group_rows,short", [(phrases.GROUP_ROWS, phrases.SHORT), (40, phrases.SHORT), (300, 4)])
+def test_equals_a_plain_count(spark, monkeypatch, group_rows, short):
+    monkeypatch.setattr(phrases, "SHORT", short)
     rows = corpus()
     docs = spark.createDataFrame([(*row, "a", 1) for row in rows], "lang string, text string, word string, n int").repartition(3)
     got = phrases.mine_phrases(spark, docs, least=8, top=50, group_rows=group_rows, routes=64)

@@ -7,8 +7,9 @@ meet, and a multikey three-way quicksort splits them word by word: the size of a
 partition of equal words is the count of the phrase that they spell, and
 partitions too small to hold a frequent phrase are dropped unsorted.
 
-Words travel as 64-bit hashes of language and word.  Suffixes end at words that
-are too rare to be part of any frequent phrase.
+Words are told apart by 64-bit hashes of language and word; the most frequent
+ones travel as short numbers.  Suffixes end at words that are too rare to be part
+of any frequent phrase.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ GROUP_ROWS = 500_000
 ROUTES = 1 << 15
 #: Bits that mark the hashes of frequent words; rare words that share a bit are sorted in vain.
 MARKS = 1 << 24
+#: Words with an id below this travel in two bytes; there are fewer such words.
+SHORT = (1 << 16) - 1
 
 #: Marks the end of a piece; no UTF-8 text has this byte.
 _END = b"\xff"
@@ -56,7 +59,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
             known, codes = words.dictionary.to_pylist(), words.indices.to_numpy()
             seed = xxhash.xxh3_64_intdigest(lang)
             ids = np.array([xxhash.xxh3_64_intdigest(word, seed) for word in known], dtype=np.uint64).view(np.int64)
-            ids[ids == 0] = 1
+            ids[(ids >= 0) & (ids <= SHORT)] += SHORT + 1
             if _END in known:
                 codes = np.where(codes == known.index(_END), -1, codes)
             yield lang, codes, words.dictionary, ids
@@ -115,13 +118,28 @@ def plan_groups(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, i
     return first, parts, whole
 
 
-def _suffixes(marks, plan):
+def pack_words(words: np.ndarray) -> bytes:
+    """The ids of ``words`` with two bytes each, followed by the ids that need eight."""
+    long = (words < 0) | (words >= SHORT)
+    return np.where(long, SHORT, words).astype(np.uint16).tobytes() + words[long].tobytes()
+
+
+def unpack_words(packed: bytes, columns: int) -> np.ndarray:
+    """The ids of ``columns`` suffixes that :func:`pack_words` packed."""
+    words = np.frombuffer(packed, dtype=np.uint16, count=LONGEST * columns).astype(np.int64).reshape(LONGEST, -1)
+    words[words == SHORT] = np.frombuffer(packed[2 * words.size:], dtype=np.int64)
+    return words
+
+
+def _suffixes(shared, plan):
     """Suffixes of frequent words, counted per block and bundled by group."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, (first, parts, _) = marks.value, plan
-        for _, codes, _, ids in _blocks(batches):
-            slot = ids.view(np.uint64) % np.uint64(MARKS)
+        (frequent, common), (first, parts, _) = shared.value, plan
+        for _, codes, _, hashes in _blocks(batches):
+            slot = hashes.view(np.uint64) % np.uint64(MARKS)
             marked = frequent[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
+            rank = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
+            ids = np.where(common[rank] == hashes, rank + 1, hashes) if len(common) else hashes
             ids = np.append(np.where(marked, ids, 0), 0)  # the last one stands for code -1
             line = np.concatenate((ids[codes], np.zeros(LONGEST, dtype=np.int64)))
             at = np.flatnonzero((line[:-1] != 0) & (line[1:] != 0))
@@ -130,7 +148,7 @@ def _suffixes(marks, plan):
             words = np.stack([line[at + i] for i in range(LONGEST)])
             for i in range(2, LONGEST):
                 words[i][words[i - 1] == 0] = 0
-            pair, rest = _mix(words[0], words[1]), words[2]
+            pair, rest = _mix(hashes[codes[at]], hashes[codes[at + 1]]), words[2]
             for i in range(3, LONGEST):
                 rest = _mix(rest, words[i])
             rest = rest.view(np.uint64)
@@ -144,7 +162,7 @@ def _suffixes(marks, plan):
             edges = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
             ends = np.append(edges[1:], len(group))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(group[edges], pa.int64()), pa.array([words[:, a:b].tobytes() for a, b in zip(edges, ends)], pa.binary()),
+                [pa.array(group[edges], pa.int64()), pa.array([pack_words(words[:, a:b]) for a, b in zip(edges, ends)], pa.binary()),
                  pa.array([n[a:b].astype(np.int32).tobytes() for a, b in zip(edges, ends)], pa.binary())],
                 ["group", "words", "n"])
 
@@ -190,8 +208,9 @@ def frequent_prefixes(words: np.ndarray, n: np.ndarray, least: int) -> Iterator[
 def _sort_group(whole: int, least: int):
     """The frequent phrases of one group; a group with a part of its suffixes only counts all of them."""
     def mine(group: pa.Table) -> pa.Table:
-        words = np.concatenate([np.frombuffer(w, dtype=np.int64).reshape(LONGEST, -1) for w in group["words"].to_pylist()], axis=1)
-        n = np.concatenate([np.frombuffer(x, dtype=np.int32) for x in group["n"].to_pylist()])
+        counts = [np.frombuffer(n, dtype=np.int32) for n in group["n"].to_pylist()]
+        words = np.concatenate([unpack_words(w, len(n)) for w, n in zip(group["words"].to_pylist(), counts)], axis=1)
+        n = np.concatenate(counts)
         phrases, counts = [np.zeros((0, LONGEST), dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
         for length, one, count in frequent_prefixes(words, n, least if group["group"][0].as_py() < whole else 1):
             found = words[:, one].T.copy()
@@ -265,14 +284,18 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, least: int = LEAST, top:
     counted = counted.groupBy("lang", "word", "id").agg(F.sum("n").alias("n"))
     counted = materialize(spark, counted.filter(F.col("word").isNull() | (F.col("n") >= least)), f"{run}/words")
     words = counted.filter(F.col("word").isNotNull())
-    totals = counted.filter(F.col("word").isNull() & F.col("lang").isNotNull()).select("lang", "n")
+    # A small table of its own, so that Spark can see that a broadcast pays: a few languages hold all phrases.
+    totals = materialize(spark, counted.filter(F.col("word").isNull() & F.col("lang").isNotNull()).select("lang", "n"), f"{run}/totals")
     classes = counted.filter(F.col("lang").isNull()).select("id", "n").toPandas()  # ``routes`` rows at most
     pairs = np.zeros(routes, dtype=np.int64)
     pairs[classes["id"].to_numpy(dtype=np.int64)] = classes["n"].to_numpy(dtype=np.int64)
     plan = plan_groups(pairs, group_rows)
 
-    marks = spark.sparkContext.broadcast(_marks(words))
-    bundles = texts.mapInArrow(_suffixes(marks, plan), "group bigint, words binary, n binary")
+    common = words.orderBy(F.desc("n"), "id").select("id").limit(SHORT - 1).toPandas()["id"].sort_values()
+    shared = spark.sparkContext.broadcast((_marks(words), common.to_numpy(dtype=np.int64)))
+    ranks = spark.createDataFrame(pa.table({"id": pa.array(common, pa.int64()), "rank": pa.array(range(1, len(common) + 1), pa.int64())}))
+    words = words.join(F.broadcast(ranks), "id", "left").select("lang", "word", F.coalesce("rank", "id").alias("id"), "n")
+    bundles = texts.mapInArrow(_suffixes(shared, plan), "group bigint, words binary, n binary")
     columns = [f"w{i}" for i in range(LONGEST)]
     found = bundles.groupBy("group").applyInArrow(_sort_group(plan[2], least), ", ".join(f"{c} bigint" for c in [*columns, "n"]))
     found = found.groupBy(*columns).agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
