@@ -36,8 +36,8 @@ FREQUENT_SHINGLES = 250_000
 COUNTED_SHINGLES = 4_000_000
 #: Bits by which sets are compared before their shingles are.
 MARKS = 1024
-#: Bits that tell which texts or shingles are needed again (8 MB); with very many, some are read without need.
-FILTER_BITS = 1 << 26
+#: Bits that tell which texts or shingles are needed again (32 MB); with very many, some are read without need.
+FILTER_BITS = 1 << 28
 
 
 def _frequent(spark: SparkSession, documents: DataFrame, words: int, folder: str) -> pa.Table:
@@ -151,10 +151,10 @@ def _lists(spark: SparkSession, representatives: DataFrame) -> DataFrame:
     return representatives.select("node", "size", "listed").mapInPandas(entries, f"node {ids}, size int, at int, shingle long")
 
 
-def _sets(spark: SparkSession, documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """Node and shingle set of every document in ``nodes``, and of some others.
+def _texts(spark: SparkSession, documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Node and text of every document in ``nodes``, and of some others.
 
-    A table of ``FILTER_BITS`` bits tells which ids may be in ``nodes``, so that texts need no shuffle.
+    A table of ``FILTER_BITS`` bits tells which ids may be in ``nodes``, so that the other texts need no shuffle.
     """
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
     bits = _bits(spark, nodes.select(slot("node").alias("slot")))
@@ -162,19 +162,29 @@ def _sets(spark: SparkSession, documents: DataFrame, nodes: DataFrame, words: in
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch[_set_in(bits, batch["slot"].to_numpy())]
-            sets = [shingles(t, words).view(np.int64) for t in batch["text"]]
-            yield pd.DataFrame({"node": batch["doc_id"], "set": pd.Series(sets, index=batch.index, dtype=object)})
+            yield batch[["doc_id", "text"]].rename(columns={"doc_id": "node"})
 
     ids = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", slot("doc_id").alias("slot"), "text").mapInPandas(listed, f"node {ids}, set array<long>")
+    return documents.select("doc_id", slot("doc_id").alias("slot"), "text").mapInPandas(listed, f"node {ids}, text string")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets have the similarity."""
+def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets have the similarity; texts travel, as they are smaller than their sets."""
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("set").alias(f"set_{side}")), side)
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.filter(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
+
+    @F.pandas_udf("boolean")
+    def close(left: pd.Series, right: pd.Series) -> pd.Series:
+        found, last, known = [], None, None
+        for x, y in zip(left, right):
+            if known is None or y != last:  # a leader's pairs follow each other
+                last, known = y, shingles(y, words)
+            own = shingles(x, words)
+            shared = len(np.intersect1d(own, known, assume_unique=True))
+            found.append(100 * shared >= percent * (len(own) + len(known) - shared))
+        return pd.Series(found, dtype=bool)
+
+    return pairs.filter(close("text_a", "text_b")).select("a", "b")
 
 
 def _can_match(size_a: Column, at_a: Column, size_b: Column, at_b: Column, percent: int) -> Column:
@@ -216,8 +226,8 @@ def similarity_groups(spark: SparkSession, documents: DataFrame, words: int = 5,
         if near.isEmpty():
             return near
         nodes = near.select(F.explode(F.array("a", "b")).alias("node"))
-        sets = materialize(spark, _sets(spark, documents, nodes, words), f"{folder}/{name}_sets")
-        return materialize(spark, _similar(near, sets, percent).distinct(), f"{folder}/{name}")
+        texts = materialize(spark, _texts(spark, documents, nodes), f"{folder}/{name}_texts")
+        return materialize(spark, _similar(near, texts, words, percent).distinct(), f"{folder}/{name}")
 
     first = led.filter(
         (F.col("node") != F.col("leader.node"))
