@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlens.functions.urls import referrer_host
 from visitlens.operators import attributes as AT
 from visitlens.operators import evaluation as EV
 from visitlens.operators import neighbors as NB
@@ -187,15 +188,20 @@ def hit_rate_by_k(spark: SparkSession, data_dir: str, max_k: int = 10) -> DataFr
     )
 
 
-def time_split_evaluation(spark: SparkSession, data_dir: str, cutoff: str = TIME_SPLIT_CUTOFF) -> DataFrame:
-    """Train both recommenders on visits before ``cutoff``; test on sessions starting after it."""
-    run = Run(spark, data_dir, "time_split_evaluation")
+def _time_split(run: Run, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """Training sessions from visits before ``cutoff``, and held-out rows of the sessions that start after it."""
     loaded = run.inputs.loaded
     cut = F.to_timestamp(F.lit(cutoff))
     train = run.save(clean_sessions(loaded.filter(F.col("ts") < cut)), "train_sessions")
     starts = run.clean.filter(F.col("position") == 1).filter(F.col("ts") >= cut).select("user_id", "session_id")
     test = run.clean.join(starts, ["user_id", "session_id"], "left_semi")
-    holdout = run.save(_session_holdout(test), "holdout")
+    return train, run.save(_session_holdout(test), "holdout")
+
+
+def time_split_evaluation(spark: SparkSession, data_dir: str, cutoff: str = TIME_SPLIT_CUTOFF) -> DataFrame:
+    """Train both recommenders on visits before ``cutoff``; test on sessions starting after it."""
+    run = Run(spark, data_dir, "time_split_evaluation")
+    train, holdout = _time_split(run, cutoff)
     requests = run.save(EV.distinct_requests(holdout), "requests")
     catalog = run.catalog
     attr_model = run.save(AT.fit_attribute_model(train, pad_attributes(catalog)), "attribute_counts")
@@ -207,6 +213,47 @@ def time_split_evaluation(spark: SparkSession, data_dir: str, cutoff: str = TIME
     )
 
 
+def compare_recommenders(spark: SparkSession, data_dir: str, cutoff: str = TIME_SPLIT_CUTOFF,
+                         top_n: int = ATTRIBUTE_K) -> DataFrame:
+    """Which recommender to ship: both against the most visited performers, on sessions after ``cutoff``.
+
+    One row per model with its hits, the mean reciprocal rank of the targets (0 for
+    a miss) and the number of different performers that it lists.
+    """
+    run = Run(spark, data_dir, "compare_recommenders")
+    train, holdout = _time_split(run, cutoff)
+    requests = run.save(EV.distinct_requests(holdout), "requests")
+    counts = run.save(AT.fit_attribute_model(train, pad_attributes(run.catalog)), "attribute_counts")
+    popular = run.save(EV.by_popularity(train, run.catalog), "popular")
+    lists = {
+        "attributes": AT.recommend_by_attributes(requests, run.catalog, counts, top_n),
+        "hybrid": NB.recommend_hybrid(requests, run.catalog, _implicit_neighbors(run, top_n, train, "_train"), top_n),
+        "popularity": EV.recommend_popular(requests, popular, top_n),
+    }
+    return reduce(DataFrame.unionByName, [
+        EV.ranking_quality(holdout, requests, run.save(recs, f"{model}_recs"), model) for model, recs in lists.items()])
+
+
+def referrer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sessions and the hybrid recommender's hit rate on them per site that sent the viewer.
+
+    A session belongs to the host of its earliest kept visit that names one.
+    """
+    run = Run(spark, data_dir, "referrer_sessions")
+    named = run.inputs.visits.select("event_id", referrer_host(F.col("referrer")).alias("host")).filter(F.col("host").isNotNull())
+    hosts = (
+        run.clean.join(named.dropDuplicates(["event_id"]), "event_id")
+        .groupBy("user_id", "session_id").agg(F.min_by("host", "position").alias("host"))
+    )
+    holdout = run.save(_session_holdout(run.clean), "holdout")
+    requests = run.save(EV.distinct_requests(holdout), "requests")
+    recs = run.save(NB.recommend_hybrid(requests, run.catalog, _implicit_neighbors(run, HYBRID_K), HYBRID_K), "recommendations")
+    hits = EV.session_hits(holdout, requests, recs).select("user_id", "session_id", "hit")
+    sites = hosts.join(hits, ["user_id", "session_id"]).groupBy("host").agg(
+        F.count(F.lit(1)).alias("n_sessions"), F.count_if("hit").alias("n_hits"))
+    return sites.withColumn("hit_rate", F.col("n_hits") / F.col("n_sessions"))
+
+
 def next_item_recommender(spark: SparkSession, data_dir: str, top_n: int = ATTRIBUTE_K) -> DataFrame:
     """Sequence-aware recommendations for every request, with its hit rate beside the attribute model's.
 
