@@ -217,8 +217,9 @@ def similarity_groups(spark: SparkSession, documents: DataFrame, words: int = 5,
     # Blocks of similar sizes: a set's partners lie in its own block or in the next ones.
     width = math.log(100 / percent) if percent < 100 else 1.0
     block = F.floor(F.log(F.col("size").cast("double")) / width + 1e-9)
+    lists = materialize(spark, lists, f"{folder}/entries").repartition("shingle")  # dealt once for both uses
     leaders = lists.groupBy("shingle").agg(F.min(F.struct("node", "size", "at")).alias("leader"), F.count(F.lit(1)).alias("n"))
-    leaders = materialize(spark, leaders.filter("n > 1").drop("n"), f"{folder}/leaders")
+    leaders = leaders.filter("n > 1").drop("n")
     led = materialize(spark, lists.join(leaders, "shingle").withColumn("block", block), f"{folder}/lists")
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
