@@ -156,6 +156,10 @@ class PieceCodec:
         ids.append(self._end)
         return np.frombuffer(b"".join(ids), dtype=np.int32)
 
+    def forget(self) -> None:
+        """Free the stored words."""
+        self._words.clear()
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``: control ids are silent, byte runs are UTF-8, the leading space goes."""
         if not self._is_byte[ids].any():
@@ -202,6 +206,24 @@ def decode(ids: Column, model: bytes) -> Column:
     return text(ids)
 
 
+def encode_checked(text: Column, model: bytes) -> Column:
+    """``ids`` as from :func:`encode`, and whether they are ``intact``: they decode to the same text.
+
+    Both come from one Python worker, which frees its stored words after the task.
+    """
+
+    @F.pandas_udf("struct<ids:array<int>,intact:boolean>")
+    def checked(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = codec(model)
+        for batch in texts:
+            ids = [own.encode(t) for t in batch]
+            intact = [own.decode(i) == (t or "") for i, t in zip(ids, batch)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "intact": pd.Series(intact, dtype=bool)})
+        own.forget()
+
+    return checked(text)
+
+
 def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Per document the number of ids and the SHA-256 of the ids and of the text decoded from them."""
     model = read_model(model_path)
