@@ -68,9 +68,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Ids of every text, their number, and whether they decode to the same text."""
     bound_batches(spark)
     model = pieces.read_model()
-    encoded = docs.select("doc_id", "text", pieces.encode(F.col("text"), model).alias("ids"))
-    intact = pieces.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), intact.alias("intact"))
+    encoded = docs.select("doc_id", pieces.encode_checked(F.col("text"), model).alias("encoded"))
+    return encoded.select("doc_id", "encoded.ids", F.size("encoded.ids").alias("n_tokens"), "encoded.intact")
 
 
 STAGES = [
