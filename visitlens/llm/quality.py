@@ -120,9 +120,11 @@ def fit_documents(documents: DataFrame, labels: DataFrame, most: int = RATED_TEX
     def found(texts: pd.Series) -> pd.Series:
         return texts.map(features)
 
-    rated = graded(documents, chosen).select("doc_id", found("text").alias("features"), "grade").toPandas()
-    rated = rated.sort_values("doc_id")
-    return fit(list(rated["features"]), rated["grade"].to_numpy(dtype=np.int64))
+    # Arrow keeps all features in one array, of which each text's are a slice.
+    rated = graded(documents, chosen).select("doc_id", found("text").alias("features"), "grade").toArrow().sort_by("doc_id").combine_chunks()
+    ends = np.cumsum(rated["features"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False))
+    values = rated["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return fit(np.split(values, ends)[:-1], rated["grade"].to_numpy().astype(np.int64))
 
 
 def grades(spark: SparkSession, text: Column, model: GradeModel) -> Column:
