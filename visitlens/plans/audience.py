@@ -1,14 +1,20 @@
-"""Jobs on the site's audience: reach of periods, open sessions and common paths."""
+"""Jobs on the site's audience: reach of periods, open sessions, common paths and returning viewers."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitlens.operators import audience as AU
 from visitlens.operators import paths as P
+from visitlens.operators import returning as R
 from visitlens.operators.sessions import raw_sessions
 from visitlens.plans.inputs import Inputs, Run
 
+RETURN_CUTOFF = datetime(2026, 5, 17, tzinfo=timezone.utc)
+
 
 def audience_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different viewers in every range of days, answered from written daily summaries instead of the visit log."""
@@ -25,3 +31,27 @@ def frequent_visit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Performers that many sessions visit in the same order, as paths for the site's navigation."""
     run = Run(spark, data_dir, "frequent_visit_sequences")
     return P.frequent_visit_sequences(run.clean, run.save)
+
+
+def score_returns(loaded: DataFrame, cutoff: datetime) -> tuple[DataFrame, dict[str, float], DataFrame]:
+    """Every viewer's chance to visit in the two weeks from ``cutoff``, the model's weights, and its squared errors.
+
+    The model learns from the two weeks before ``cutoff``; later visits only serve to measure it.
+    """
+    earlier = cutoff - timedelta(days=R.RETURN_DAYS)
+    known = loaded.filter(F.col("ts") < F.lit(cutoff))
+    weights = R.fit_return_model(R.with_outcome(R.viewer_habits(known, earlier), known, earlier))
+    scores = R.viewer_habits(known, cutoff).select("user_id", R.return_probability(weights).alias("probability"))
+    return scores, weights, R.squared_errors(R.with_outcome(scores, loaded, cutoff))
+
+
+def viewer_return_scores(spark: SparkSession, data_dir: str, cutoff: datetime = RETURN_CUTOFF) -> DataFrame:
+    """How likely each viewer is to come back within two weeks, so that those about to leave can be addressed.
+
+    Also writes the model's weights and its mean squared error next to that of the plain share.
+    """
+    run = Run(spark, data_dir, "viewer_return_scores")
+    scores, weights, errors = score_returns(run.save(run.inputs.loaded, "loaded_visits"), cutoff)
+    run.save(spark.createDataFrame(list(weights.items()), "habit string, weight double"), "return_model")
+    run.save(errors, "return_errors")
+    return scores
