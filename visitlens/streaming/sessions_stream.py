@@ -5,47 +5,41 @@ sessions of their viewer, so no row is ever dropped for lateness and no
 watermark closes a session.  Each micro-batch instead:
 
 1. sets aside rows lacking a user, an item or a time (quarantine);
-2. appends the valid rows to the received-rows log;
+2. appends the valid rows to the received rows;
 3. recomputes, for every viewer in the batch, that viewer's cleaned sessions
    from all rows received so far (the bucketed sessionization spreads a hot
-   viewer over many tasks), and appends them as the viewer's new snapshot,
-   together with the viewer's exit and item-visit contributions;
-4. commits the batch.
+   viewer over many tasks), and appends them together with the viewer's exit
+   and item-visit counts;
+4. lists the batch's viewers, which makes their new rows the current ones.
 
-Progress is kept in the Structured Streaming checkpoint, and every write is
-keyed by batch id and attempt (see :mod:`visitlens.streaming.changelog`), so a
-stop and restart at any point neither loses nor doubles rows.
+Progress is kept in the Structured Streaming checkpoint.  A batch that a stop
+interrupts is run again and appends the same rows to its own folder again, so
+readers drop equal rows and nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.operators.sessions import clean_sessions, session_exits
+from visitlens.operators.sessions import CLEAN_COLUMNS, clean_sessions, session_exits
 from visitlens.plans.analysis import report_row
 from visitlens.sources.tables import SCHEMAS
 from visitlens.sources.visits import LOADED_COLUMNS, quarantined_visits, with_event_time
-from visitlens.streaming.changelog import ChangeLog, with_tombstones
 
 RECEIVED = "received"
 QUARANTINE = "quarantine"
 SESSIONS = "sessions"
 EXITS = "exits"
 ITEM_VISITS = "item_visits"
+VIEWERS = "viewers"
 REPORTS = "reports"
-LOADED_SCHEMA = (
-    "event_id bigint, user_id bigint, item_id bigint, ts timestamp, received_at timestamp, "
-    "device string, referrer string"
-)
 
 
 class SessionStream:
     """State folder and batch logic of the session stream.
 
-    ``state_dir`` holds the logs and the streaming checkpoint.  ``catalog``
+    ``state_dir`` holds the tables and the streaming checkpoint; a new object on it goes on where the last one stopped.  ``catalog``
     and ``viewers`` are static lookups; ``report`` also appends one session
     report row per batch.
     """
@@ -54,7 +48,6 @@ class SessionStream:
                  report: bool = False):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.log = ChangeLog(spark, f"{self.state_dir}/log")
         self.catalog = catalog
         self.viewers = viewers
         self.report = report
@@ -66,17 +59,14 @@ class SessionStream:
     def start(self, visits_path: str, max_files_per_trigger: int | None = None):
         """Start the stream over the visit files at ``visits_path``; it stops when they are consumed.
 
-        ``visits_path`` is a folder of Parquet files, or a single Parquet file
-        (then its folder is watched for that file name only).
+        ``visits_path`` is a folder of Parquet files or a single Parquet file.
         """
         reader = self.spark.readStream.schema(SCHEMAS["visits"])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        if os.path.isfile(visits_path):
-            folder, name = os.path.split(os.path.abspath(visits_path))
-            source = reader.option("pathGlobFilter", name).parquet(folder)
-        else:
-            source = reader.parquet(visits_path)
+        # As a pattern, the path may name a single file too.
+        path = visits_path.rstrip("/")
+        source = reader.parquet(f"{path[:-1]}[{path[-1]}]")
         return (
             source.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.checkpoint)
@@ -93,52 +83,42 @@ class SessionStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch (see the module description)."""
-        attempt = self.log.new_attempt()
-        self.log.write(quarantined_visits(batch).withColumn("_tombstone", F.lit(False)), QUARANTINE,
-                       batch_id, attempt)
-        valid = with_event_time(batch).select(*LOADED_COLUMNS)
-        self.log.write(valid.withColumn("_tombstone", F.lit(False)), RECEIVED, batch_id, attempt)
-        touched = valid.select("user_id").distinct()
-
-        earlier = self.log.history(RECEIVED, LOADED_SCHEMA).filter(F.col("batch_id") < batch_id)
-        mine = (
-            earlier.select(*LOADED_COLUMNS).unionByName(valid)
-            .join(touched, "user_id", "left_semi")
-            .dropDuplicates(["event_id"])
-        )
-        path = f"{self.state_dir}/work/batch_id={batch_id}/attempt={attempt}"
-        clean = self._save(clean_sessions(mine), f"{path}/clean")
-        self.log.write(with_tombstones(clean, touched), SESSIONS, batch_id, attempt)
-        exits = (
-            session_exits(clean, self.catalog)
-            .groupBy("user_id", "exit_category").agg(F.count(F.lit(1)).alias("n"))
-        )
-        self.log.write(with_tombstones(exits, touched), EXITS, batch_id, attempt)
-        visits = clean.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"))
-        self.log.write(with_tombstones(visits, touched), ITEM_VISITS, batch_id, attempt)
-        self.log.commit(batch_id, attempt)
+        self._append(quarantined_visits(batch), QUARANTINE, batch_id)
+        self._append(with_event_time(batch).select(*LOADED_COLUMNS), RECEIVED, batch_id)
+        received = self._read(RECEIVED).filter(F.col("batch_id") <= batch_id)
+        touched = received.filter(F.col("batch_id") == batch_id).select("user_id").distinct()
+        clean = clean_sessions(received.join(touched, "user_id", "left_semi").dropDuplicates(["event_id"]))
+        self._append(clean, SESSIONS, batch_id)
+        clean = self._read(SESSIONS).filter(F.col("batch_id") == batch_id).distinct()
+        exits = session_exits(clean, self.catalog).groupBy("user_id", "exit_category").agg(F.count(F.lit(1)).alias("n"))
+        self._append(exits, EXITS, batch_id)
+        self._append(clean.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n")), ITEM_VISITS, batch_id)
+        self._append(touched, VIEWERS, batch_id)
         if self.report:
-            row = report_row(self.sessions(), self.catalog, self.viewers, lambda table, _: table)
-            row.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(
-                f"{self.state_dir}/{REPORTS}/batch_id={batch_id}/attempt={attempt}"
-            )
+            self._append(report_row(self.sessions(), self.catalog, self.viewers, lambda table, _: table), REPORTS, batch_id)
+
+    def _append(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        rows.write.mode("append").parquet(f"{self.state_dir}/{table}/batch_id={batch_id}")
 
-    def _save(self, df: DataFrame, path: str) -> DataFrame:
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+    def _read(self, table: str) -> DataFrame:
+        """All rows of ``table`` with their ``batch_id``; those of a repeated batch stand there twice."""
+        return self.spark.read.parquet(f"{self.state_dir}/{table}")
+
+    def _current(self, table: str) -> DataFrame:
+        """Each viewer's rows from the last batch that held visits of the viewer."""
+        last = self._read(VIEWERS).groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+        return self._read(table).join(last, ["user_id", "batch_id"], "left_semi").distinct().drop("batch_id")
 
     # Current tables ---------------------------------------------------------------------------
 
     def sessions(self) -> DataFrame:
         """The cleaned sessions over every row received so far."""
-        return self.log.current(SESSIONS).select(
-            "event_id", "user_id", "session_id", "item_id", "ts", "gap_seconds", "position"
-        )
+        return self._current(SESSIONS).select(*CLEAN_COLUMNS)
 
     def exit_categories(self) -> DataFrame:
         """Current exit counts per non-null category."""
         return (
-            self.log.current(EXITS).filter(F.col("exit_category").isNotNull())
+            self._current(EXITS).filter(F.col("exit_category").isNotNull())
             .groupBy(F.col("exit_category").alias("category"))
             .agg(F.sum("n").cast("bigint").alias("n_exits"))
             .filter(F.col("n_exits") > 0)
@@ -146,7 +126,7 @@ class SessionStream:
 
     def item_visits(self) -> DataFrame:
         """Current kept-visit counts per catalog item with a category."""
-        per_item = self.log.current(ITEM_VISITS).groupBy("item_id").agg(F.sum("n").cast("bigint").alias("visit_count"))
+        per_item = self._current(ITEM_VISITS).groupBy("item_id").agg(F.sum("n").cast("bigint").alias("visit_count"))
         return (
             per_item.join(self.catalog.select("item_id", "category"), "item_id")
             .filter(F.col("category").isNotNull())
@@ -154,11 +134,8 @@ class SessionStream:
         )
 
     def reports(self) -> DataFrame:
-        """Every published report row with its ``batch_id`` (one committed attempt per batch)."""
-        rows = self.spark.read.option("basePath", f"{self.state_dir}/{REPORTS}").parquet(
-            f"{self.state_dir}/{REPORTS}"
-        )
-        return rows.join(self.log.committed(), ["batch_id", "attempt"], "left_semi").drop("attempt")
+        """The report row published after each batch, with its ``batch_id``."""
+        return self._read(REPORTS).dropDuplicates(["batch_id"])
 
     def latest_report(self) -> DataFrame:
         """The report row of the last processed batch."""
