@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from visitlens.llm.components import connected_components
 from visitlens.llm.shingles import shingles
-from visitlens.llm.tables import read
+from visitlens.llm.tables import read, releasing
 from visitlens.session import materialize, new_run_dir
 
 #: At most so many of the most frequent shingles (16 bytes each) get a rank of their own.  The rank only
@@ -59,7 +59,7 @@ def _frequent(spark: SparkSession, documents: DataFrame, words: int, folder: str
                     held, size = [], 0
         yield counts()
 
-    counts = documents.select("text").mapInPandas(repeated, "shingle long, n long")
+    counts = documents.select("text").mapInPandas(lambda batches: releasing(repeated(batches)), "shingle long, n long")
     counts = materialize(spark, counts.groupBy("shingle").agg(F.sum("n").alias("n")), f"{folder}/counts")
     # Counts are grouped by their logarithm, so that the table read here has few rows.
     level = F.floor(F.log2("n") * 8)
@@ -93,7 +93,7 @@ def _signatures(documents: DataFrame, words: int, percent: int, frequent) -> Dat
             yield pd.DataFrame(rows, columns=["doc_id", "size", "digest", "marks", "listed"])
 
     ids = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(signed, f"doc_id {ids}, size int, digest binary, marks array<long>, listed array<long>")
+    return documents.select("doc_id", "text").mapInPandas(lambda batches: releasing(signed(batches)), f"doc_id {ids}, size int, digest binary, marks array<long>, listed array<long>")
 
 
 def _marks(shingle_set: np.ndarray) -> np.ndarray:
@@ -148,7 +148,7 @@ def _lists(spark: SparkSession, representatives: DataFrame) -> DataFrame:
             yield rows.assign(at=at[found], shingle=shingle[found])
 
     ids = representatives.schema["node"].dataType.simpleString()
-    return representatives.select("node", "size", "listed").mapInPandas(entries, f"node {ids}, size int, at int, shingle long")
+    return representatives.select("node", "size", "listed").mapInPandas(lambda batches: releasing(entries(batches)), f"node {ids}, size int, at int, shingle long")
 
 
 def _texts(spark: SparkSession, documents: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def _texts(spark: SparkSession, documents: DataFrame, nodes: DataFrame) -> DataF
             yield batch[["doc_id", "text"]].rename(columns={"doc_id": "node"})
 
     ids = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", slot("doc_id").alias("slot"), "text").mapInPandas(listed, f"node {ids}, text string")
+    return documents.select("doc_id", slot("doc_id").alias("slot"), "text").mapInPandas(lambda batches: releasing(listed(batches)), f"node {ids}, text string")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -173,8 +173,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
 
-    @F.pandas_udf("boolean")
-    def close(left: pd.Series, right: pd.Series) -> pd.Series:
+    def compared(left: pd.Series, right: pd.Series) -> pd.Series:
         found, last, known = [], None, None
         for x, y in zip(left, right):
             if known is None or y != last:  # a leader's pairs follow each other
@@ -184,6 +183,10 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
             found.append(100 * shared >= percent * (len(own) + len(known) - shared))
         return pd.Series(found, dtype=bool)
 
+    @F.pandas_udf("boolean")
+    def close(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        yield from releasing(compared(left, right) for left, right in batches)
+
     return pairs.filter(close("text_a", "text_b")).select("a", "b")
 
 

@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.tables import read
+from visitlens.llm.tables import read, releasing
 
 SPACE = "▁"
 #: The score of pieces that do not exist.
@@ -156,10 +156,6 @@ class PieceCodec:
         ids.append(self._end)
         return np.frombuffer(b"".join(ids), dtype=np.int32)
 
-    def forget(self) -> None:
-        """Free the stored words."""
-        self._words.clear()
-
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``: control ids are silent, byte runs are UTF-8, the leading space goes."""
         if not self._is_byte[ids].any():
@@ -209,17 +205,19 @@ def decode(ids: Column, model: bytes) -> Column:
 def encode_checked(text: Column, model: bytes) -> Column:
     """``ids`` as from :func:`encode`, and whether they are ``intact``: they decode to the same text.
 
-    Both come from one Python worker, which frees its stored words after the task.
+    Both come from one Python worker, which frees the codec after the task.
     """
 
     @F.pandas_udf("struct<ids:array<int>,intact:boolean>")
-    def checked(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = codec(model)
-        for batch in texts:
-            ids = [own.encode(t) for t in batch]
-            intact = [own.decode(i) == (t or "") for i, t in zip(ids, batch)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "intact": pd.Series(intact, dtype=bool)})
-        own.forget()
+    def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        def rows() -> Iterator[pd.DataFrame]:
+            own = PieceCodec(model)
+            for batch in batches:
+                ids = [own.encode(t) for t in batch]
+                intact = [own.decode(i) == (t or "") for i, t in zip(ids, batch)]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "intact": pd.Series(intact, dtype=bool)})
+
+        yield from releasing(rows())
 
     return checked(text)
 

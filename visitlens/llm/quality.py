@@ -8,13 +8,15 @@ expected grade and the probability of the top grade, by which texts are chosen.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm.shingles import word_hashes
-from visitlens.llm.tables import read
+from visitlens.llm.tables import read, releasing
 
 #: Words and signs are hashed to so many weights.
 BUCKETS = 1 << 18
@@ -117,8 +119,8 @@ def fit_documents(documents: DataFrame, labels: DataFrame, most: int = RATED_TEX
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     @F.pandas_udf("array<int>")
-    def found(texts: pd.Series) -> pd.Series:
-        return texts.map(features)
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from releasing(texts.map(features) for texts in batches)
 
     # Arrow keeps all features in one array, of which each text's are a slice.
     rated = graded(documents, chosen).select("doc_id", found("text").alias("features"), "grade").toArrow().sort_by("doc_id").combine_chunks()
@@ -132,9 +134,12 @@ def grades(spark: SparkSession, text: Column, model: GradeModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("struct<expected_grade:double,top_probability:double>")
-    def grade(texts: pd.Series) -> pd.DataFrame:
-        tails = np.array([shared.value.tails(t) for t in texts]).reshape(len(texts), -1)
-        return pd.DataFrame({"expected_grade": tails.sum(axis=1), "top_probability": tails[:, -1]})
+    def grade(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        def graded_batch(texts: pd.Series) -> pd.DataFrame:
+            tails = np.array([shared.value.tails(t) for t in texts]).reshape(len(texts), -1)
+            return pd.DataFrame({"expected_grade": tails.sum(axis=1), "top_probability": tails[:, -1]})
+
+        yield from releasing(map(graded_batch, batches))
 
     return grade(text)
 
