@@ -5,7 +5,7 @@ import random
 import pytest
 
 from visitlens.operators import similarity as SIM
-from visitlens.operators.nearest import nearest_similarities
+from visitlens.operators.nearest import USUAL_GROUPS, nearest_similarities
 
 
 @pytest.mark.parametrize("group_products", [2_000_000, 400, 20])
@@ -25,3 +25,14 @@ def test_equals_the_lists_from_all_pairs(spark, explicit, group_products):
 
 def test_no_weights(spark):
     assert nearest_similarities(spark.createDataFrame([], "user_id bigint, item_id bigint, weight double"), 5).count() == 0
+
+
+def test_long_histories_are_not_copied_to_every_item(spark, tmp_path):
+    """A history travels to a bounded number of groups, however many products it has."""
+    weights = spark.range(300 * 400).selectExpr("id % 300 AS user_id", "id div 300 AS item_id", "1.0D AS weight")
+    sent = nearest_similarities(weights, 3, group_products=1_000)
+    stages = sent._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(group#" in stages
+    groups = int(stages.split("hashpartitioning(group#")[1].split(", ")[1].split(")")[0]) // 2
+    assert groups <= USUAL_GROUPS + 1
+    assert sent.count() == 400 * 3
