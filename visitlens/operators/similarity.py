@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.operators.nearest import RANK_DECIMALS, nearest_similarities
+from visitlens.session import materialize, new_run_dir
 
 DEFAULT_K = 10
 # Viewers with more weighted items than this are split into chunks of this size where pairs are joined.
@@ -99,11 +100,8 @@ def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def session_item_weights(clean: DataFrame) -> DataFrame:
     """Binary weights keyed by session instead of viewer: ``user_id`` holds the ``(user, session)`` key."""
-    return (
-        clean.select(F.struct("user_id", "session_id").alias("user_id"), "item_id")
-        .distinct()
-        .withColumn("weight", F.lit(1.0))
-    )
+    # Cleaned sessions hold each item once.
+    return clean.select(F.struct("user_id", "session_id").alias("user_id"), "item_id", F.lit(1.0).alias("weight"))
 
 
 def approx_item_neighbors(clean: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -114,7 +112,8 @@ def approx_item_neighbors(clean: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     join emits the sum of squared session lengths instead of the sum of
     squared history lengths, and the result approximates the viewer-level
     neighbor lists at a fraction of the cost.  Ranking, ties and zero-fill are
-    those of :func:`item_neighbors`.
+    those of :func:`item_neighbors`.  The weights are read several times, so they are written first.
     """
-    weights = session_item_weights(clean)
+    spark = clean.sparkSession
+    weights = materialize(spark, session_item_weights(clean), f"{new_run_dir(spark, 'approx_neighbors')}/session_item_weights")
     return item_neighbors(nearest_similarities(weights, k), trained_items(weights), k)
