@@ -42,6 +42,15 @@ RANK_DECIMALS = 9
 DEALT = {"group": pa.int32(), "codes": pa.binary(), "sizes": pa.binary(), "weights": pa.binary()}
 
 
+def _packed(codes: np.ndarray) -> bytes:
+    """``codes`` with their first bytes together, then the second ones and so on: most high bytes are equal, which compresses well."""
+    return codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def _deal(groups: int):
     """Put the histories that each group needs into one row per batch, as bytes: Spark moves few long rows fastest."""
 
@@ -58,7 +67,7 @@ def _deal(groups: int):
                 touched[history[group == g]] = True
                 if touched.any():
                     sent = touched[history]
-                    row = [g, codes[sent].tobytes(), sizes[touched].tobytes(), None if weights is None else weights[sent].tobytes()]
+                    row = [g, _packed(codes[sent]), _packed(sizes[touched]), None if weights is None else weights[sent].tobytes()]
                     yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, DEALT.values())], list(DEALT))
 
     return deal
@@ -73,8 +82,8 @@ class _Group:
             for row in np.flatnonzero(batch["first"].is_valid().to_numpy(zero_copy_only=False)):
                 items[batch["first"][row].as_py()] = [batch[c][row].values.to_numpy().copy() for c in ("ids", "squares")]
             for part in batch.select(list(DEALT)).filter(batch["codes"].is_valid()).to_pylist():
-                codes.append(np.frombuffer(part["codes"], np.int32))
-                sizes.append(np.frombuffer(part["sizes"], np.int32))
+                codes.append(_unpacked(part["codes"]))
+                sizes.append(_unpacked(part["sizes"]))
                 weights.append(part["weights"] and np.frombuffer(part["weights"]))
         self.ids, self.squares = (np.concatenate(c) for c in zip(*(items[first] for first in sorted(items))))
         self.weights = None  # all are 1
