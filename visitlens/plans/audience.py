@@ -12,6 +12,7 @@ from visitlens.operators import paths as P
 from visitlens.operators import returning as R
 from visitlens.operators.sessions import raw_sessions
 from visitlens.plans.inputs import Inputs, Run
+from visitlens.session import materialize, new_run_dir
 
 RETURN_CUTOFF = datetime(2026, 5, 17, tzinfo=timezone.utc)
 
@@ -40,8 +41,13 @@ def score_returns(loaded: DataFrame, cutoff: datetime) -> tuple[DataFrame, dict[
     """
     earlier = cutoff - timedelta(days=R.RETURN_DAYS)
     known = loaded.filter(F.col("ts") < F.lit(cutoff))
-    weights = R.fit_return_model(R.with_outcome(R.viewer_habits(known, earlier), known, earlier))
+    # Both are read several times; written, they take one short row per viewer.
+    spark = loaded.sparkSession
+    folder = new_run_dir(spark, "return_scores")
+    habits = materialize(spark, R.with_outcome(R.viewer_habits(known, earlier), known, earlier), f"{folder}/habits")
+    weights = R.fit_return_model(habits)
     scores = R.viewer_habits(known, cutoff).select("user_id", R.return_probability(weights).alias("probability"))
+    scores = materialize(spark, scores, f"{folder}/scores")
     return scores, weights, R.squared_errors(R.with_outcome(scores, loaded, cutoff))
 
 
@@ -51,7 +57,8 @@ def viewer_return_scores(spark: SparkSession, data_dir: str, cutoff: datetime =
     Also writes the model's weights and its mean squared error next to that of the plain share.
     """
     run = Run(spark, data_dir, "viewer_return_scores")
-    scores, weights, errors = score_returns(run.save(run.inputs.loaded, "loaded_visits"), cutoff)
+    loaded = run.inputs.loaded.select("event_id", "user_id", "item_id", "ts")
+    scores, weights, errors = score_returns(run.save(loaded, "loaded_visits"), cutoff)
     run.save(spark.createDataFrame(list(weights.items()), "habit string, weight double"), "return_model")
     run.save(errors, "return_errors")
     return scores
