@@ -18,7 +18,8 @@ def device_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of late visits per day and how many sessions they changed."""
     run = Run(spark, data_dir, "late_arrival_report")
-    return R.late_arrival_report(run.save(run.inputs.loaded, "loaded_visits"))
+    loaded = run.inputs.loaded.select("event_id", "user_id", "item_id", "ts", "received_at")
+    return R.late_arrival_report(run.save(loaded, "loaded_visits"))
 
 
 def performer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
