@@ -87,12 +87,14 @@ class SessionStream:
         self._append(with_event_time(batch).select(*LOADED_COLUMNS), RECEIVED, batch_id)
         received = self._read(RECEIVED).filter(F.col("batch_id") <= batch_id)
         touched = received.filter(F.col("batch_id") == batch_id).select("user_id").distinct()
-        clean = clean_sessions(received.join(touched, "user_id", "left_semi").dropDuplicates(["event_id"]))
-        self._append(clean, SESSIONS, batch_id)
-        clean = self._read(SESSIONS).filter(F.col("batch_id") == batch_id).distinct()
+        if batch_id > 0:  # else all rows are of this batch
+            received = received.join(touched, "user_id", "left_semi")
+        self._append(clean_sessions(received), SESSIONS, batch_id)  # drops copies of events
+        # The rows of a repeated batch stand there twice, which changes neither a session's last item nor the number of different sessions.
+        clean = self._read(SESSIONS).filter(F.col("batch_id") == batch_id)
         exits = session_exits(clean, self.catalog).groupBy("user_id", "exit_category").agg(F.count(F.lit(1)).alias("n"))
         self._append(exits, EXITS, batch_id)
-        self._append(clean.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n")), ITEM_VISITS, batch_id)
+        self._append(clean.groupBy("user_id", "item_id").agg(F.count_distinct("session_id").alias("n")), ITEM_VISITS, batch_id)
         self._append(touched, VIEWERS, batch_id)
         if self.report:
             self._append(report_row(self.sessions(), self.catalog, self.viewers, lambda table, _: table), REPORTS, batch_id)
