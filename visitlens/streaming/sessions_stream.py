@@ -61,7 +61,8 @@ class SessionStream:
 
         ``visits_path`` is a folder of Parquet files or a single Parquet file.
         """
-        reader = self.spark.readStream.schema(SCHEMAS["visits"])
+        # Names of folders such as part=1 are no columns of the visits.
+        reader = self.spark.readStream.schema(SCHEMAS["visits"]).option("recursiveFileLookup", True)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         # As a pattern, the path may name a single file too.
