@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from visitlens.operators import nearest
+from visitlens.operators import neighbors as NB
 from visitlens.operators import similarity as SIM
 from visitlens.plans import audience, reports
 from visitlens.plans.inputs import Run
@@ -76,3 +77,19 @@ def test_a_batch_reads_its_sessions_without_a_shuffle_of_all(spark, data_dir, tm
     for table in ("item_visits", "exits"):
         assert "gap_seconds" not in plans[table].split("Relation")[0]
     assert stream.item_visits().count() == 5
+
+
+def test_neighbor_lists_travel_whole(spark):
+    catalog = spark.createDataFrame([(i,) for i in range(1, 6)], "item_id long")
+    neighbors = spark.createDataFrame(
+        [(i, r + 1, n) for i in range(1, 5) for r, n in enumerate([i, i % 4 + 1, 9])], "item_id long, rank int, neighbor_id long")
+    requests = spark.createDataFrame([(1, [3, None, 1, 3]), (2, [5, 7]), (3, [5, 2]), (4, None)], "request_id long, item_ids array<long>")
+    recs = {
+        "neighbors": NB.recommend_by_neighbors(requests, catalog, neighbors, 3),
+        "hybrid": NB.recommend_hybrid(requests, catalog, neighbors, 3),
+    }
+    for df in recs.values():
+        assert "neighbor_id" not in df._jdf.queryExecution().optimizedPlan().toString()  # no row per request item and neighbor
+    lists = {name: sorted(tuple(r) for r in df.collect()) for name, df in recs.items()}
+    assert lists["neighbors"] == [(1, 1, 3), (1, 2, 4), (1, 3, 9), (1, 4, 1), (1, 5, 2), (3, 1, 2), (3, 2, 3), (3, 3, 9)]
+    assert lists["hybrid"] == [(1, 1, 4), (1, 2, 9), (1, 3, 2), (3, 1, 3), (3, 2, 9)]
