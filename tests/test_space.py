@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 import pytest
 
+from visitlens.operators import attributes as AT
 from visitlens.operators import nearest
 from visitlens.operators import neighbors as NB
 from visitlens.operators import similarity as SIM
@@ -93,3 +94,17 @@ def test_neighbor_lists_travel_whole(spark):
     lists = {name: sorted(tuple(r) for r in df.collect()) for name, df in recs.items()}
     assert lists["neighbors"] == [(1, 1, 3), (1, 2, 4), (1, 3, 9), (1, 4, 1), (1, 5, 2), (3, 1, 2), (3, 2, 3), (3, 3, 9)]
     assert lists["hybrid"] == [(1, 1, 4), (1, 2, 9), (1, 3, 2), (3, 1, 3), (3, 2, 9)]
+
+
+def test_open_lists_are_narrow_rows(spark, monkeypatch):
+    types, keep = {}, AT.AttributeIndex._keep
+    monkeypatch.setattr(AT.AttributeIndex, "_keep", lambda index, df, table: types.setdefault(table.split("-")[0], dict(df.dtypes)) and keep(index, df, table))
+    catalog = spark.createDataFrame([(i, i, "ab"[i % 2], "xyz"[i % 3], None) for i in range(12)],
+                                    "item_id long, line_no long, category string, hair string, eyes string")
+    model = spark.createDataFrame([("category", "a", 1), ("category", "b", 1), ("hair", "x", 1), ("hair", "y", 1)], "attribute string, value string, n long")
+    requests = spark.createDataFrame([(1, [0, 6, 3])], "request_id long, item_ids array<long>")
+    recs = AT.recommend_by_attributes(requests, catalog, model, 4)
+    # Values a and x count 2 and 3 times; b once.
+    assert sorted(tuple(r) for r in recs.collect()) == [(1, 1, 9, 4), (1, 2, 2, 2), (1, 3, 4, 2), (1, 4, 8, 2)]
+    assert types["asked"]["counts"] == "array<bigint>"
+    assert not any(t.startswith("array") for t in types["open"].values())

@@ -42,6 +42,8 @@ from visitlens.sources.tables import ATTRIBUTES
 DEFAULT_TOP_N = 5
 # Catalog rows numbered together in one task when ranking within a list.
 CATALOG_CHUNK = 65_536
+# A value's count in a request and its number travel as one integer: the count in the bits above these.
+TOKEN_BITS = 31
 # Separates attribute name and value in keyed tokens; attribute names never contain it.
 _KEY_SEP = "\u0001"
 
@@ -125,8 +127,11 @@ class AttributeIndex:
             for size in range(1, len(ATTRIBUTES) + 1) for places in combinations(range(len(ATTRIBUTES)), size)
         ]
         listed = self.ordered.select("item_id", "place", F.explode(F.array_compact(F.array(*sets))).alias("values"))
-        self.lists = self._keep(chunked_row_number(listed, ["values"], "place", CATALOG_CHUNK, "nth"), "lists")
-        self.sizes = self._keep(self.lists.groupBy("values").agg(F.max("nth").alias("size")), "sizes")
+        numbered = self._keep(chunked_row_number(listed, ["values"], "place", CATALOG_CHUNK, "nth"), "numbered")
+        # The lists stand one behind the other, so that one number finds an item in them.  There is one row per value set here.
+        ahead = F.sum("size").over(Window.orderBy("values").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+        self.sizes = self._keep(numbered.groupBy("values").agg(F.max("nth").alias("size")).withColumn("ahead", ahead), "sizes")
+        self.lists = self._keep(numbered.join(self.sizes, "values").select((F.col("ahead") + F.col("nth")).alias("at"), "item_id", "place"), "lists")
 
     def _keep(self, df: DataFrame, table: str) -> DataFrame:
         return materialize(df.sparkSession, df, f"{self.folder}/{table}")
@@ -144,14 +149,14 @@ class AttributeIndex:
         lists = self._keep(self._open_lists(asked), f"open-{batch}")
         found = (
             lists.filter("size > 0")
-            .select("request_id", "values", "score", F.explode(F.sequence(F.lit(1).cast("bigint"), F.least("size", "need"))).alias("nth"))
-            .join(self.lists, ["values", "nth"])
+            .select("request_id", "score", F.explode(F.sequence(F.col("ahead") + 1, F.col("ahead") + F.least("size", "need"))).alias("at"))
+            .join(self.lists, "at")
             .select("request_id", "item_id", "place", "score")
         )
         # Without a long list, all items with a positive score are in ``found``; so many places leave enough others.
         behind = (
             lists.filter("threshold is null").groupBy("request_id")
-            .agg((F.max("need") + F.sum(F.when(F.size("values") == 1, F.col("size")).otherwise(0))).alias("most"))
+            .agg((F.max("need") + F.sum(F.when(F.col("n_values") == 1, F.col("size")).otherwise(0))).alias("most"))
             .select("request_id", F.explode(F.sequence(F.lit(1).cast("bigint"), "most")).alias("place"))
             .join(self.ordered.select("place", "item_id"), "place")
             .select("request_id", "item_id", "place", F.lit(0).cast("bigint").alias("score"))
@@ -167,11 +172,11 @@ class AttributeIndex:
         )
 
     def _value_counts(self, known: DataFrame, top_n: int) -> DataFrame:
-        """Per request its values with their counts, most frequent first, and the items that fill its recommendations."""
+        """Per request its values with their counts (see ``TOKEN_BITS``), most frequent first, and the items that fill its recommendations."""
         need = known.groupBy("request_id").agg((F.count(F.lit(1)) + top_n).alias("need"))
         counts = (
             known.join(self.item_tokens, "item_id").groupBy("request_id", "token_id").agg(F.sum("times").alias("n"))
-            .groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("n", "token_id")), asc=False).alias("counts"))
+            .groupBy("request_id").agg(F.sort_array(F.collect_list(F.shiftleft("n", TOKEN_BITS) + F.col("token_id")), asc=False).alias("counts"))
         )
         return need.join(counts, "request_id", "left")
 
@@ -184,22 +189,21 @@ class AttributeIndex:
         enough = F.max(F.when(F.col("size") >= F.col("need"), F.col("score"))).over(request)
         start = asked.select(
             "request_id", "need", "counts", F.array().cast("array<int>").alias("values"), F.lit(0).cast("bigint").alias("score"),
-            F.lit(0).cast("bigint").alias("size"), F.lit(0).alias("after"), F.lit(None).cast("bigint").alias("threshold"))
+            F.lit(0).cast("bigint").alias("size"), F.lit(0).cast("bigint").alias("ahead"), F.lit(None).cast("bigint").alias("threshold"))
         level, levels = start, [start]
+        n, token_id = F.shiftright("next", TOKEN_BITS), F.col("next").bitwiseAND(2**TOKEN_BITS - 1).cast("int")
         for left in reversed(range(len(ATTRIBUTES))):
-            # ``counts`` descend, so a set grows by values that count no more than its last one.
-            following = F.posexplode(F.expr("slice(counts, after + 1, size(counts))")).alias("step", "next")
+            # ``counts`` descend, so a set grows by values that count no more than its last one; it keeps only those.
+            following = F.slice("counts", F.col("step") + 2, F.size("counts")) if left else F.lit(None).cast("array<bigint>")
             grown = (
-                level.filter(F.col("counts").isNotNull()).select("*", following)
-                .withColumn("best", F.col("score") + F.col("next.n") * (left + 1))
-                .filter(F.col("threshold").isNull() | (F.col("best") >= F.col("threshold")))
-                .select("request_id", "need", "counts", "threshold", (F.col("after") + F.col("step") + 1).alias("after"),
-                        (F.col("score") + F.col("next.n")).alias("score"),
-                        F.array_sort(F.array_append("values", F.col("next.token_id"))).alias("values"))
+                level.filter(F.col("counts").isNotNull()).select("*", F.posexplode("counts").alias("step", "next"))
+                .filter(F.col("threshold").isNull() | (F.col("score") + n * (left + 1) >= F.col("threshold")))
+                .select("request_id", "need", "threshold", following.alias("counts"), (F.col("score") + n).alias("score"),
+                        F.array_sort(F.array_append("values", token_id)).alias("values"))
             )
             level = grown.join(self.sizes, "values").withColumn("threshold", F.greatest("threshold", enough))
             levels.append(level)
-        columns = ["request_id", "need", "values", "score", "size"]
+        columns = ["request_id", "need", F.size("values").alias("n_values"), "score", "size", "ahead"]
         every = levels[0].select(*columns)
         for level in levels[1:]:
             every = every.unionByName(level.select(*columns))
