@@ -1,5 +1,6 @@
 """What jobs shuffle and write, on visits made up for the test."""
 
+import re
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
@@ -11,6 +12,8 @@ from visitlens.operators import neighbors as NB
 from visitlens.operators import similarity as SIM
 from visitlens.plans import audience, reports
 from visitlens.plans.inputs import Run
+from visitlens.sources import visits as visit_ops
+from visitlens.sources.tables import read_table
 from visitlens.streaming.sessions_stream import SessionStream
 
 COLUMNS = "event_id long, user_id long, item_id long, timestamp long, received_at timestamp, device string, referrer string"
@@ -108,3 +111,14 @@ def test_open_lists_are_narrow_rows(spark, monkeypatch):
     assert sorted(tuple(r) for r in recs.collect()) == [(1, 1, 9, 4), (1, 2, 2, 2), (1, 3, 4, 2), (1, 4, 8, 2)]
     assert types["asked"]["counts"] == "array<bigint>"
     assert not any(t.startswith("array") for t in types["open"].values())
+
+
+def test_event_ids_are_compared_in_bounded_tasks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(visit_ops, "IDS_PER_TASK", 50)
+    visits = read_table(spark, data_dir, "visits")
+    visits = visits.unionByName(visits.filter("event_id < 7"))
+    none = spark.createDataFrame([], "user_id long, item_id long")
+    report = visit_ops.visit_quality_report(visits, none, none)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(event_id#\d+L, 5\)", plan)  # 247 rows
+    assert {r.reason: r.n_rows for r in report.collect()}["repeated_delivery"] == 7

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Event ids that one task compares, about.
+IDS_PER_TASK = 2_000_000
 LOADED_COLUMNS = ("event_id", "user_id", "item_id", "ts", "received_at", "device", "referrer")
 
 
@@ -36,8 +38,10 @@ def visit_quality_report(visits: DataFrame, viewers: DataFrame, performers: Data
 
     Unknown users and items are found by first counting rows per id (combined
     map-side, so hot ids cost nothing) and only then anti-joining the counts
-    with the dimension ids.
+    with the dimension ids.  Nearly all event ids differ, so combining them before
+    the shuffle would only take memory; each task gets a bounded number of them.
     """
+    ids = visits.select("event_id").repartition(1 + visits.count() // IDS_PER_TASK, "event_id")
     basic = visits.agg(
         F.count_if(F.col("user_id").isNull()).alias("null_user"),
         F.count_if(F.col("item_id").isNull()).alias("null_item"),
@@ -47,7 +51,7 @@ def visit_quality_report(visits: DataFrame, viewers: DataFrame, performers: Data
         " as (reason, n_rows)"
     ))
     repeated = (
-        visits.groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
+        ids.groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
         .agg(F.sum(F.col("n") - 1).alias("n_rows"))
         .select(F.lit("repeated_delivery").alias("reason"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
     )
