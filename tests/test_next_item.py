@@ -56,3 +56,28 @@ def test_weak_partners_of_all_request_items_add_up(spark, tmp_path):
     for name, table in tables.items():
         table.write.parquet(f"{tmp_path}/{name}.parquet")
     assert evaluate.next_item_recommender(spark, str(tmp_path)).filter("rank = 1").first().item_id == 99
+
+
+def test_scores_of_all_partners_never_become_rows(spark, monkeypatch):
+    monkeypatch.setattr(NX, "STEP_SCORES", 20)
+    items = range(1, 31)
+    catalog = spark.createDataFrame([(i,) for i in items if i != 7], "item_id long")
+    links = {(a, b): (a * b % 11 + 1) / 16 for a in items for b in items if (a + b) % 3}
+    steps = {(a, a % 30 + 1): 0.5 for a in items}
+    model = NX.NextItemModel(
+        spark.createDataFrame([(*pair, s) for pair, s in steps.items()], "item_id long, next_id long, prob double"),
+        spark.createDataFrame([(*pair, s) for pair, s in links.items()], "item_id long, neighbor_id long, similarity double"),
+        spark.createDataFrame([(n, i, 1) for n, i in enumerate((i for i in items if i != 7), 1)], "prank long, item_id long, n long"))
+    lists = {r: [r % 30 + 1, r * r % 30 + 1, 7, r % 30 + 1, None, r * 7 % 30 + 1] for r in range(40)}
+    requests = spark.createDataFrame(list(lists.items()), "request_id long, item_ids array<long>")
+    recs = NX.recommend_next(model, requests, catalog, 4)
+    assert "neighbor_id" not in recs._jdf.queryExecution().optimizedPlan().toString().split("FlatMapCoGroupsInArrow")[0]
+    found = {}
+    for row in recs.orderBy("rank").collect():
+        found.setdefault(row.request_id, []).append(row.item_id)
+    for request, asked in lists.items():
+        last = {item: pos for pos, item in enumerate(asked) if item not in (7, None)}
+        scores = {c: sum(0.5 ** (max(last.values()) - pos) * (steps.get((item, c), 0) + 0.1 * links.get((item, c), 0)) for item, pos in last.items())
+                  for c in items if c != 7 and c not in last}
+        assert len(set(found[request])) == 4
+        assert [round(scores[c], 12) for c in found[request]] == sorted((round(s, 12) for s in scores.values()), reverse=True)[:4]
